@@ -42,7 +42,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, datetime):
@@ -71,8 +71,16 @@ def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(v) for v in row) for row in rel.fetchall()]
 
 
+def _sortable(v):
+    if isinstance(v, float):
+        return f"{v:.4f}"
+    if isinstance(v, tuple):
+        return tuple(_sortable(x) for x in v)
+    return v
+
+
 def _key(row):
-    return tuple((v is None, str(v)) for v in row)
+    return tuple((v is None, str(_sortable(v))) for v in row)
 
 
 def assert_same(df, con, sql: str, float_tol: float = 1e-6) -> None:
