@@ -49,11 +49,24 @@ def _sum_squares(v: Column) -> Column:
 def unit_vector(v) -> Column:
     """The vector scaled to length 1 as ``array<double>``; null when null, empty or all zero.
 
-    Normalising once per entity leaves one dot product per pair of entities.
+    Normalising once per entity leaves one dot product per pair of entities. The norm is
+    computed once per row and carried into the element-wise lambda as a value.
     """
     v = _col(v)
-    norm = F.sqrt(_sum_squares(v))
-    return F.when((F.size(v) > 0) & (norm > 0), F.transform(v, lambda x: x.cast("double") / norm))
+    with_norm = F.struct(v.alias("v"), F.sqrt(_sum_squares(v)).alias("n"))
+    return scale_by_norm(with_norm)
+
+
+def scale_by_norm(vec_and_norm: Column) -> Column:
+    """Divide each element of ``vec_and_norm.v`` by ``vec_and_norm.n`` (null when n is 0 or v empty).
+
+    The norm is repeated into an array once per row and zipped with the vector, so the lambda
+    reads a value instead of re-evaluating the norm for every element.
+    """
+    n = vec_and_norm["n"]
+    v = vec_and_norm["v"]
+    scaled = F.zip_with(v, F.array_repeat(n, F.size(v)), lambda x, d: x.cast("double") / d)
+    return F.when((F.size(v) > 0) & (n > 0), scaled)
 
 
 def dot_product(a, b) -> Column:

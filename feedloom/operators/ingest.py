@@ -206,13 +206,13 @@ def new_post_events(posts: DataFrame) -> DataFrame:
     return p.withColumn("payload", F.to_json(F.struct("post_id", "user_id", "content")))
 
 
-def parse_post_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode landed new-post messages into (valid events, dead letters).
+def decode_post_events(raw: DataFrame) -> DataFrame:
+    """Row-wise decoding of landed new-post messages; adds ``post_id``, ``user_id``, ``content``
+    and ``reason`` (null for a valid message).
 
     A payload is parsed strictly (truncated text fails); it must be a JSON object whose
-    ``post_id`` and ``user_id`` are non-empty strings. ``content`` defaults to ''. Copies of
-    one (partition, offset) count once. Dead letters keep partition, offset and a reason:
-    'null_payload', 'malformed', 'missing_post_id' or 'missing_user_id'.
+    ``post_id`` and ``user_id`` are non-empty strings. ``content`` defaults to ''. Reasons are
+    'null_payload', 'malformed', 'missing_post_id' and 'missing_user_id'.
     """
     v = F.try_parse_json("payload")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -221,21 +221,35 @@ def parse_post_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         typed = F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant")) == F.lit("STRING")
         return F.when(typed, F.try_variant_get(v, f"$.{name}", "string"))
 
-    j = raw.select("*", text_field("post_id").alias("_pid"), text_field("user_id").alias("_uid"),
-                   F.try_variant_get(v, "$.content", "string").alias("_content"), is_object.alias("_obj"))
-    pid, uid = F.col("_pid"), F.col("_uid")
+    j = raw.select("*", text_field("post_id").alias("post_id"), text_field("user_id").alias("user_id"),
+                   F.coalesce(F.try_variant_get(v, "$.content", "string"), F.lit("")).alias("content"),
+                   is_object.alias("_obj"))
+    pid, uid = F.col("post_id"), F.col("user_id")
     reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
               .when(~F.col("_obj"), F.lit("malformed"))
               .when(pid.isNull() | (pid == ""), F.lit("missing_post_id"))
               .when(uid.isNull() | (uid == ""), F.lit("missing_user_id")))
-    j = j.withColumn("_reason", reason)
-    valid = j.where(F.col("_reason").isNull()).select(
-        "msg_partition", "msg_offset", "msg_ts", pid.alias("post_id"), uid.alias("user_id"),
-        F.coalesce(F.col("_content"), F.lit("")).alias("content"),
-    ).dropDuplicates(["msg_partition", "msg_offset"])
-    dead = j.where(F.col("_reason").isNotNull()).select(
-        "msg_partition", "msg_offset", "msg_ts", "payload", F.col("_reason").alias("reason"))
-    return valid, dead
+    return j.withColumn("reason", reason).drop("_obj")
+
+
+EVENT_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "post_id", "user_id", "content"]
+
+
+def valid_events(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+
+
+def dead_letters(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "msg_ts", "payload", "reason")
+
+
+def parse_post_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode landed new-post messages into (valid events, dead letters).
+
+    Copies of one (partition, offset) count once among the valid events.
+    """
+    decoded = decode_post_events(raw)
+    return valid_events(decoded).dropDuplicates(["msg_partition", "msg_offset"]), dead_letters(decoded)
 
 
 def keyed_load(df: DataFrame, required: list[str], key: list[str]) -> DataFrame:
