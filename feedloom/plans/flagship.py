@@ -9,7 +9,8 @@ Stages, all in one lazy plan per build:
 4. ordered merge, removal of posts seen in the last 24 hours, first 150 in merge order;
 5. features: the user, post and user-author feature views plus topic similarity
    (``feature_mode='store'``), or the live caches (``feature_mode='cache'``);
-6. score: the click score (``scorer='pclick'``) or the heuristic fallback (``'heuristic'``);
+6. score: the click score (``scorer='pclick'``), the heuristic fallback (``'heuristic'``), or
+   any callable that adds ``rank_score`` to the featured candidates (a learned model);
 7. shortlist of 60 by rounded score, at most 2 posts per author, page of 20, hydration.
 """
 
@@ -36,7 +37,7 @@ FEED_COLUMNS = ["viewer_id", "position", "post_id", "author_id", "username", "di
 def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, feature_mode: str = "store",
                scorer: str = "pclick", approximate: bool = False, impressions: DataFrame | None = None) -> DataFrame:
     """One page per viewer; see the module docstring for the stages and options."""
-    if feature_mode not in ("store", "cache") or scorer not in ("pclick", "heuristic"):
+    if feature_mode not in ("store", "cache") or (not callable(scorer) and scorer not in ("pclick", "heuristic")):
         raise ValueError(f"unknown feature_mode {feature_mode!r} or scorer {scorer!r}")
     viewers = feed_viewers(t)
     viewer_users = t.users.join(viewers.select(F.col("viewer_id").alias("user_id")), "user_id", "left_semi")
@@ -59,7 +60,9 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
         featured = ft.join_cached_features(capped, ft.user_feature_cache(t.users, as_of, cfg.user_cache_ttl),
                                            ft.post_feature_cache(t.posts, t.likes, as_of, cfg.post_cache_ttl))
 
-    if scorer == "pclick":
+    if callable(scorer):
+        scored = scorer(featured)
+    elif scorer == "pclick":
         scored = rk.score_pclick(featured, as_of)
     else:
         if feature_mode == "store":
