@@ -24,7 +24,7 @@ def following_counts(follows: DataFrame) -> DataFrame:
 
 def user_stats(users: DataFrame, follows: DataFrame, posts: DataFrame, interests: DataFrame | None,
                as_of: datetime, engagement: DataFrame | None = None,
-               followers: DataFrame | None = None) -> DataFrame:
+               followers: DataFrame | None = None, following: DataFrame | None = None) -> DataFrame:
     """One row per user, inactive users included with zero counts.
 
     Each count is aggregated on its own before joining users, so no join multiplies edges by
@@ -32,7 +32,7 @@ def user_stats(users: DataFrame, follows: DataFrame, posts: DataFrame, interests
     null. The interest vector is the user's stored vector, null if absent.
     """
     followers = follower_counts(follows) if followers is None else followers
-    following = following_counts(follows)
+    following = following_counts(follows) if following is None else following
     n_posts = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_posts"))
     out = (users.select("user_id").join(followers, "user_id", "left").join(following, "user_id", "left")
            .join(n_posts, "user_id", "left"))
@@ -109,19 +109,15 @@ def materialize_latest(snapshots: DataFrame, keys: list[str], start: datetime, e
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
-def post_feature_cache(posts: DataFrame, likes: DataFrame, as_of: datetime,
-                       ttl: timedelta = DEFAULT_CONFIG.post_cache_ttl) -> DataFrame:
-    """Live post cache entries at ``as_of``: written at creation and at each like, living ``ttl``.
-
-    Content length here counts code points (the cache's unit), unlike the feature view.
-    """
+def post_cache_entries(posts: DataFrame, likes: DataFrame, as_of: datetime) -> DataFrame:
+    """The post cache as written: one entry per post, last written at creation or at its latest
+    like up to ``as_of``. Content length here counts code points (the cache's unit)."""
     now = F.lit(as_of).cast("timestamp")
     last_like = (likes.where(F.col("created_at") <= now).groupBy("post_id")
                  .agg(F.max("created_at").alias("last_like")))
     created = F.when(F.col("created_at") <= now, F.col("created_at"))
     p = posts.join(last_like, "post_id", "left").withColumn("updated_at", F.greatest(created, F.col("last_like")))
-    live = p.where(F.col("updated_at").isNotNull() & (micros_between(now, "updated_at") <= F.lit(micros(ttl))))
-    return live.select(
+    return p.where(F.col("updated_at").isNotNull()).select(
         "post_id",
         F.col("like_count").cast("double"),
         epoch_seconds("created_at").alias("created_at_ts"),
@@ -131,6 +127,14 @@ def post_feature_cache(posts: DataFrame, likes: DataFrame, as_of: datetime,
     )
 
 
+def post_feature_cache(posts: DataFrame, likes: DataFrame, as_of: datetime,
+                       ttl: timedelta = DEFAULT_CONFIG.post_cache_ttl) -> DataFrame:
+    """Live post cache entries at ``as_of``: written at creation and at each like, living ``ttl``."""
+    now = F.lit(as_of).cast("timestamp")
+    entries = post_cache_entries(posts, likes, as_of)
+    return entries.where(micros_between(now, "updated_at") <= F.lit(micros(ttl)))
+
+
 def user_feature_cache(users: DataFrame, as_of: datetime, ttl: timedelta = DEFAULT_CONFIG.user_cache_ttl) -> DataFrame:
     """Live user cache entries: zero features written once at registration, living ``ttl``."""
     now = F.lit(as_of).cast("timestamp")

@@ -34,8 +34,10 @@ def register_users(users: DataFrame, requests: DataFrame) -> DataFrame:
     r = requests.select("seq", "username", "display_name", "requested_at", valid.alias("_valid"))
     existing = users.select(username_key("username").alias("_k")).distinct().withColumn("_exists", F.lit(True))
     v = r.where("_valid").withColumn("_k", username_key("username")).join(existing, "_k", "left")
-    w = Window.partitionBy("_k").orderBy("seq")
-    v = v.withColumn("_first", F.row_number().over(w) == 1)
+    # The first claim per name is found with a min aggregate joined back, so a name claimed by
+    # a very large share of requests is combined map-side, not ordered in one task.
+    firsts = v.groupBy("_k").agg(F.min("seq").alias("_first_seq"))
+    v = v.join(firsts, "_k").withColumn("_first", F.col("seq") == F.col("_first_seq"))
     ok = F.col("_first") & F.col("_exists").isNull()
     decided = v.select("seq", F.when(ok, F.lit("ok")).otherwise(F.lit("taken")).alias("_status"))
     out = r.join(decided, "seq", "left")
@@ -129,9 +131,9 @@ def apply_likes(likes: DataFrame, posts: DataFrame, actions: DataFrame) -> DataF
     known = posts.select("post_id").distinct().withColumn("_known", F.lit(True))
     liked = likes.select("user_id", "post_id").distinct().withColumn("_liked", F.lit(True))
     a = a.join(known, "post_id", "left").join(liked, ["user_id", "post_id"], "left")
-    w = Window.partitionBy("user_id", "post_id").orderBy("seq")
-    first_known = F.row_number().over(w) == 1
-    a = a.withColumn("_first", F.when(F.col("_known").isNotNull(), first_known))
+    firsts = a.where(F.col("_known").isNotNull()).groupBy("user_id", "post_id").agg(F.min("seq").alias("_first_seq"))
+    a = a.join(firsts, ["user_id", "post_id"], "left").withColumn(
+        "_first", F.when(F.col("_known").isNotNull(), F.col("seq") == F.col("_first_seq")))
     status = (F.when(F.col("_known").isNull(), F.lit("unknown_post"))
               .when(F.col("_liked").isNotNull() | ~F.col("_first"), F.lit("duplicate")).otherwise(F.lit("ok")))
     return a.select("seq", "user_id", "post_id", status.alias("status"), "requested_at")

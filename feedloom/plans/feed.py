@@ -85,10 +85,16 @@ def run_score_heuristic(spark: SparkSession, root: str, as_of: datetime = DEFAUL
 
 
 def _shortlist_on_impressions(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Shortlist of served candidates, ``merge_pos`` being the rank by creation time (newest first).
+
+    A viewer's served posts are unbounded (one viewer may hold a large share of all
+    impressions), so positions are computed without gathering a viewer in one task, and the
+    shortlist cut keeps at most 60 rows per viewer in each task before its shuffle.
+    """
     scored = _heuristic_on_impressions(t, as_of)
-    w = Window.partitionBy("viewer_id").orderBy(F.col("created_at").desc(), F.col("post_id"))
-    with_pos = scored.withColumn("merge_pos", F.row_number().over(w))
-    return rk.rank_shortlist(with_pos, cfg.shortlist_size, order_col="merge_pos")
+    with_pos = rk.positions_within(scored, "viewer_id", [F.col("created_at").desc(), F.col("post_id")], "merge_pos")
+    return rk.top_n_within(with_pos, "viewer_id", [F.coalesce(F.col("rank_score"), F.lit(0.0)).desc(),
+                                                   F.col("merge_pos")], cfg.shortlist_size, "shortlist_rank")
 
 
 def run_rank_shortlist(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -35,7 +35,8 @@ FEED_COLUMNS = ["viewer_id", "position", "post_id", "author_id", "username", "di
 
 
 def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, feature_mode: str = "store",
-               scorer: str = "pclick", approximate: bool = False, impressions: DataFrame | None = None) -> DataFrame:
+               scorer="pclick", approximate: bool = False, impressions: DataFrame | None = None,
+               restrict_features: bool = True) -> DataFrame:
     """One page per viewer; see the module docstring for the stages and options."""
     if feature_mode not in ("store", "cache") or (not callable(scorer) and scorer not in ("pclick", "heuristic")):
         raise ValueError(f"unknown feature_mode {feature_mode!r} or scorer {scorer!r}")
@@ -50,9 +51,12 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
     capped = rt.cap_candidates(merged, seen, cfg.max_candidates)
 
     if feature_mode == "store":
-        followers = ft.follower_counts(t.follows)
-        user_view = ft.user_stats(t.users, t.follows, t.posts, t.interest_vectors, as_of, followers=followers)
-        post_view = ft.post_stats(t.posts, t.follows, t.post_vectors, as_of, followers=followers)
+        if restrict_features:
+            user_view, post_view = feature_views_for(t, viewers, capped, as_of)
+        else:
+            followers = ft.follower_counts(t.follows)
+            user_view = ft.user_stats(t.users, t.follows, t.posts, t.interest_vectors, as_of, followers=followers)
+            post_view = ft.post_stats(t.posts, t.follows, t.post_vectors, as_of, followers=followers)
         featured = ft.join_ranking_features(capped, user_view, post_view)
         featured = ft.join_affinity(featured, ft.user_author_affinity(t.likes, t.posts, as_of))
         featured = topic_similarity(featured, interests, t.post_vectors)
@@ -80,6 +84,27 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
     return hydrated.select(*FEED_COLUMNS)
 
 
+def feature_views_for(t: Tables, viewers: DataFrame, candidates: DataFrame, as_of: datetime):
+    """User and post feature views restricted to the viewers and candidate posts of one build.
+
+    Each aggregate reads only the edges and posts it needs (semi-joined on viewer, author or
+    post id first), so a build's feature cost follows its viewers and candidates, not the whole
+    graph. The rows are those of the full views for the same keys.
+    """
+    ids = viewers.select(F.col("viewer_id").alias("user_id"))
+    users = t.users.join(ids, "user_id", "left_semi")
+    followers = ft.follower_counts(t.follows.join(ids.select(F.col("user_id").alias("followee_id")), "followee_id", "left_semi"))
+    following = ft.following_counts(t.follows.join(ids.select(F.col("user_id").alias("follower_id")), "follower_id", "left_semi"))
+    user_view = ft.user_stats(users, t.follows, t.posts.join(ids, "user_id", "left_semi"), t.interest_vectors, as_of,
+                              followers=followers, following=following)
+    posts = t.posts.join(candidates.select("post_id").distinct(), "post_id", "left_semi")
+    authors = posts.select(F.col("user_id").alias("followee_id")).distinct()
+    author_followers = ft.follower_counts(t.follows.join(authors, "followee_id", "left_semi"))
+    vectors = t.post_vectors.join(candidates.select("post_id").distinct(), "post_id", "left_semi")
+    post_view = ft.post_stats(posts, t.follows, vectors, as_of, followers=author_followers)
+    return user_view, post_view
+
+
 def run_build_feed(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The flagship feed with feature views and the click score."""
     return build_feed(Tables(spark, root), as_of)

@@ -55,7 +55,7 @@ def run_apply_like_requests(spark: SparkSession, root: str, as_of: datetime = DE
     raised.write.mode("errorifexists").parquet(f"{out}/posts")
     gained = ok.select("post_id").distinct()
     all_likes = t.likes.unionByName(ok.select("user_id", "post_id", F.col("requested_at").alias("created_at")))
-    cache = ft.post_feature_cache(raised.join(gained, "post_id", "left_semi"), all_likes, as_of)
+    cache = ft.post_cache_entries(raised.join(gained, "post_id", "left_semi"), all_likes, as_of)
     cache.write.mode("errorifexists").parquet(f"{out}/post_cache")
     return applied.select("seq", "user_id", "post_id", "status")
 
@@ -80,7 +80,8 @@ def run_ingest_post_requests(spark: SparkSession, root: str, as_of: datetime = D
     media.write.mode("errorifexists").partitionBy("media_type").parquet(f"{out}/media")
     new_posts = ig.accepted_posts(ingested)
     new_posts.write.mode("errorifexists").parquet(f"{out}/posts_added")
-    ft.post_feature_cache(new_posts, spark.createDataFrame([], schemas.LIKES), as_of).write.mode("errorifexists").parquet(f"{out}/post_cache")
+    no_likes = spark.createDataFrame([], schemas.LIKES)
+    ft.post_cache_entries(new_posts, no_likes, as_of).write.mode("errorifexists").parquet(f"{out}/post_cache")
     write_messages(ig.new_post_events(new_posts).select("post_id", "user_id", "content"), f"{out}/post_events")
     return ingested.select("seq", "status", "post_id", "has_media", "content_length")
 
@@ -120,9 +121,11 @@ def run_load_entity_tables(spark: SparkSession, root: str, lake: str | None = No
         flagged.write.mode("errorifexists").parquet(f"{lake}/_staging/{name}")
         flagged = spark.read.parquet(f"{lake}/_staging/{name}")
         good = flagged.where(~F.col("_rejected")).drop("_rejected")
-        writer = good.withColumn("created_date", F.to_date("created_at")).write.mode("errorifexists")
         if name == "posts":
-            writer = writer.partitionBy("created_date")
+            writer = good.withColumn("created_date", F.to_date("created_at")).write.partitionBy("created_date")
+        else:
+            writer = good.write
+        writer = writer.mode("errorifexists")
         writer.parquet(f"{lake}/{name}")
         flagged.where(F.col("_rejected")).drop("_rejected").write.mode("errorifexists").parquet(f"{lake}/quarantine/{name}")
         counts.append(flagged.agg(

@@ -15,6 +15,9 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one stored table with its declared schema."""
+    from feedloom.session import apply_settings
+
+    apply_settings(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
@@ -24,6 +27,9 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     A root may hold one Parquet file per table or a folder of files per table; a file glob
     covers both, and the file source tracks which files it has already processed.
     """
+    from feedloom.session import apply_settings
+
+    apply_settings(spark)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -37,6 +43,10 @@ class Tables:
     """Lazy, typed handles on every table under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        from feedloom.session import apply_settings
+
+        # Time arithmetic, dates and snapshot keys assume the UTC session zone.
+        apply_settings(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 

@@ -46,3 +46,12 @@ def test_feed_unchanged_by_partitioning(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_restricted_feature_views_change_nothing(spark, tables):
+    root = odd_dir() if tables == "odd" else scale_dir(tables)
+    t = Tables(spark, root)
+    a = build_feed(t, DEFAULT_AS_OF, restrict_features=True)
+    b = build_feed(t, DEFAULT_AS_OF, restrict_features=False)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
