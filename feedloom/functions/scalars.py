@@ -89,14 +89,15 @@ def safe_cosine(unit_a, unit_b) -> Column:
 def seeded_uniform_vector(key, seed: str, dim: int) -> Column:
     """``dim`` floats in [-1, 1) drawn from ``seed`` and ``key`` only.
 
-    Draw i is the first 8 hex digits of md5(seed:key:i) over 2^32, so reruns and any
-    partitioning give the same vector.
+    Draw i takes the low 24 bits of the 64-bit xxHash of (seed, key, i) over 2^24, so reruns
+    and any partitioning give the same vector; 24 bits keep every value exact as a float, the
+    largest being 1 - 2^-23.
     """
     key = _col(key)
 
     def draw(i):
-        h = F.md5(F.concat_ws(":", F.lit(seed), key, i.cast("string")))
-        unit = F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+        h = F.xxhash64(F.lit(seed), key, i)
+        unit = F.pmod(h, F.lit(1 << 24)).cast("double") / F.lit(float(1 << 24))
         return (unit * F.lit(2.0) - F.lit(1.0)).cast("float")
 
     return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), draw)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from feedloom.config import DEFAULT_CONFIG
 from feedloom.functions.scalars import clean_base64, code_points, is_padded_base64, seeded_uniform_vector, stable_uuid
-from feedloom.sources import schemas
 
 # Usernames are compared ignoring case and accents (but not spaces), as a case- and
 # accent-insensitive database collation does.

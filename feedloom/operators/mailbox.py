@@ -42,18 +42,18 @@ def fan_out(posts: DataFrame, follows: DataFrame, cap: int = DEFAULT_CONFIG.cele
         posts.select("post_id", F.col("user_id").alias("author_id"), F.col("created_at").alias("delivered_at"))
         .join(celeb_ids, "author_id", "left_anti")
     )
+    # Repeated follow rows are copies; they are removed on the edge table, which is far smaller
+    # than the deliveries it produces.
     f = (
         follows.select(F.col("followee_id").alias("author_id"), "follower_id", F.col("created_at").alias("followed_at"))
         .join(celeb_ids, "author_id", "left_anti")
+        .groupBy("author_id", "follower_id").agg(F.min("followed_at").alias("followed_at"))
     )
-    deliveries = (
+    return (
         p.join(f, "author_id")
         .where(F.col("followed_at") <= F.col("delivered_at"))
         .select(F.col("follower_id").alias("viewer_id"), "post_id", "author_id", "delivered_at")
     )
-    # A post fixes its author, so deduplicating on (author, viewer, post) equals deduplicating
-    # on (viewer, post) and reuses the join's partitioning by author instead of a new shuffle.
-    return deliveries.dropDuplicates(["author_id", "viewer_id", "post_id"])
 
 
 def live_runs(deliveries: DataFrame, as_of: datetime, ttl: timedelta = DEFAULT_CONFIG.mailbox_ttl) -> DataFrame:
@@ -98,27 +98,49 @@ def mailbox_expiry(deliveries: DataFrame, as_of: datetime, ttl: timedelta = DEFA
     return d.join(runs, "viewer_id").where(F.col("delivered_at") >= F.col("run_start")).drop("run_start")
 
 
-def mailbox_trim(deliveries: DataFrame, size: int = DEFAULT_CONFIG.mailbox_size) -> DataFrame:
-    """One entry per (viewer, post) at its latest delivery; the ``size`` newest per viewer.
-
-    Ties in time go to the larger ``post_id``. The filter on ``row_number`` lets Spark keep
-    only ``size`` rows per viewer in each task before the shuffle.
-    """
-    keep_author = "author_id" in deliveries.columns
+def latest_entries(deliveries: DataFrame) -> DataFrame:
+    """One entry per (viewer, post) at its latest delivery."""
     aggs = [F.max("delivered_at").alias("delivered_at")]
-    if keep_author:
+    if "author_id" in deliveries.columns:
         aggs.append(F.max("author_id").alias("author_id"))
-    latest = deliveries.groupBy("viewer_id", "post_id").agg(*aggs)
+    return deliveries.groupBy("viewer_id", "post_id").agg(*aggs)
+
+
+def newest_entries(entries: DataFrame, size: int) -> DataFrame:
+    """The ``size`` newest entries per viewer as ``mailbox_rank`` (ties to the larger post id).
+
+    The filter on ``row_number`` lets Spark keep only ``size`` rows per viewer in each task
+    before the shuffle.
+    """
     w = Window.partitionBy("viewer_id").orderBy(F.col("delivered_at").desc(), F.col("post_id").desc())
-    ranked = latest.withColumn("mailbox_rank", F.row_number().over(w)).where(F.col("mailbox_rank") <= F.lit(size))
-    cols = ["viewer_id", "post_id"] + (["author_id"] if keep_author else []) + ["delivered_at", "mailbox_rank"]
+    ranked = entries.withColumn("mailbox_rank", F.row_number().over(w)).where(F.col("mailbox_rank") <= F.lit(size))
+    cols = ["viewer_id", "post_id"] + (["author_id"] if "author_id" in entries.columns else []) + [
+        "delivered_at", "mailbox_rank"]
     return ranked.select(*cols)
 
 
+def mailbox_trim(deliveries: DataFrame, size: int = DEFAULT_CONFIG.mailbox_size, unique: bool = False) -> DataFrame:
+    """One entry per (viewer, post) at its latest delivery; the ``size`` newest per viewer.
+
+    ``unique=True`` states that the deliveries already hold one row per (viewer, post), as
+    fan-out output does, and skips the deduplication.
+    """
+    return newest_entries(deliveries if unique else latest_entries(deliveries), size)
+
+
 def mailboxes(deliveries: DataFrame, as_of: datetime, ttl: timedelta = DEFAULT_CONFIG.mailbox_ttl,
-              size: int = DEFAULT_CONFIG.mailbox_size) -> DataFrame:
-    """Mailboxes at read time: whole-mailbox expiry first, then the newest ``size`` entries."""
-    return mailbox_trim(mailbox_expiry(deliveries, as_of, ttl), size)
+              size: int = DEFAULT_CONFIG.mailbox_size, unique: bool = False) -> DataFrame:
+    """Mailboxes at read time: whole-mailbox expiry, then the newest ``size`` entries.
+
+    A live run holds a viewer's newest pushes, so its entries are always a prefix of the
+    viewer's entries ordered newest first. The newest ``size`` entries are therefore cut
+    first, with a partial per-task limit, and only they meet the run starts; ranks are the
+    same as ranking the live run alone.
+    """
+    d = deliveries.where(F.col("delivered_at") <= F.lit(as_of))
+    runs = live_runs(d, as_of, ttl).select("viewer_id", "run_start")
+    top = mailbox_trim(d, size, unique)
+    return top.join(runs, "viewer_id").where(F.col("delivered_at") >= F.col("run_start")).drop("run_start")
 
 
 def social_candidates(mailbox: DataFrame, k: int = DEFAULT_CONFIG.per_source_limit) -> DataFrame:

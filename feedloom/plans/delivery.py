@@ -46,13 +46,13 @@ def run_mailbox_expiry(spark: SparkSession, root: str, as_of: datetime = DEFAULT
 def run_mailbox_trim(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The 500 newest entries per viewer, without expiry."""
     d = deliveries_as_of(Tables(spark, root), as_of).select("viewer_id", "post_id", "delivered_at")
-    return mb.mailbox_trim(d)
+    return mb.mailbox_trim(d, unique=True)
 
 
 def run_mailboxes(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every viewer's mailbox at read time: expiry, then the newest 500."""
     d = deliveries_as_of(Tables(spark, root), as_of)
-    return mb.mailboxes(d, as_of)
+    return mb.mailboxes(d, as_of, unique=True)
 
 
 def run_social_candidates(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -60,7 +60,7 @@ def run_social_candidates(spark: SparkSession, root: str, as_of: datetime = DEFA
     cfg = DEFAULT_CONFIG
     d = deliveries_as_of(Tables(spark, root), as_of)
     # Ranks 1..k of the newest 500 equal ranks 1..k of the whole live mailbox.
-    box = mb.mailboxes(d, as_of, cfg.mailbox_ttl, min(cfg.mailbox_size, cfg.per_source_limit))
+    box = mb.mailboxes(d, as_of, cfg.mailbox_ttl, min(cfg.mailbox_size, cfg.per_source_limit), unique=True)
     return mb.social_candidates(box, cfg.per_source_limit)
 
 

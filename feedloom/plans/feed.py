@@ -6,7 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedloom.config import DEFAULT_AS_OF, DEFAULT_CONFIG, FeedConfig
 from feedloom.operators import mailbox as mb
@@ -47,7 +47,7 @@ def build_followed_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CO
     deliveries = deliveries_as_of(t, as_of, cfg, viewers)
     k = cfg.per_source_limit
     # Ranks 1..k of the newest ``mailbox_size`` equal ranks 1..k of the whole live mailbox.
-    box = mb.mailboxes(deliveries, as_of, cfg.mailbox_ttl, min(cfg.mailbox_size, k))
+    box = mb.mailboxes(deliveries, as_of, cfg.mailbox_ttl, min(cfg.mailbox_size, k), unique=True)
     social = mb.social_candidates(box, k)
     seen = rt.seen_posts(t.impressions if impressions is None else impressions, as_of, cfg.lookback)
     unseen = rt.filter_seen(social, seen)

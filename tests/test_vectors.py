@@ -102,3 +102,13 @@ def test_interest_from_likes_matches_brute_force(spark):
     assert np.allclose(got["u1"], u1, atol=1e-5)
     assert np.allclose(got["u2"], unit(vecs["p2"].astype(float)), atol=1e-5)
     assert math.isclose(float(np.linalg.norm(got["u1"])), 1.0, rel_tol=1e-5)
+
+
+def test_cold_start_draws_stay_below_one(spark):
+    from feedloom.functions.scalars import seeded_uniform_vector
+
+    # Made-up user ids for the test.
+    df = spark.range(0, 300).select(F.concat(F.lit("user-"), F.col("id").cast("string")).alias("user_id"))
+    v = df.select(F.explode(seeded_uniform_vector("user_id", "seed", 384)).alias("x"))
+    row = v.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    assert row.n == 300 * 384 and row.lo >= -1.0 and row.hi < 1.0
