@@ -46,15 +46,17 @@ def _sum_squares(v: Column) -> Column:
     return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
 
 
-def unit_vector(v) -> Column:
+def unit_vector(v, as_float: bool = False) -> Column:
     """The vector scaled to length 1 as ``array<double>``; null when null, empty or all zero.
 
     Normalising once per entity leaves one dot product per pair of entities. The norm is
     computed once per row and carried into the element-wise lambda as a value.
+    With ``as_float`` the result is ``array<float>``: half the bytes to move, at float precision.
     """
     v = _col(v)
     with_norm = F.struct(v.alias("v"), F.sqrt(_sum_squares(v)).alias("n"))
-    return scale_by_norm(with_norm)
+    unit = scale_by_norm(with_norm)
+    return F.transform(unit, lambda x: x.cast("float")) if as_float else unit
 
 
 def scale_by_norm(vec_and_norm: Column) -> Column:

@@ -43,10 +43,15 @@ def fan_out(posts: DataFrame, follows: DataFrame, cap: int = DEFAULT_CONFIG.cele
         .join(celeb_ids, "author_id", "left_anti")
     )
     # Repeated follow rows are copies; they are removed on the edge table, which is far smaller
-    # than the deliveries it produces.
+    # than the deliveries it produces. The edges are hash-partitioned by author into the
+    # configured shuffle parallelism: the join multiplies rows by posts per author, so partition
+    # counts sized from its inputs alone would be far too few. No key left has more than ``cap``
+    # edges, so the partitioning has no hot key.
+    parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     f = (
         follows.select(F.col("followee_id").alias("author_id"), "follower_id", F.col("created_at").alias("followed_at"))
         .join(celeb_ids, "author_id", "left_anti")
+        .repartition(parts, "author_id")
         .groupBy("author_id", "follower_id").agg(F.min("followed_at").alias("followed_at"))
     )
     return (

@@ -28,6 +28,7 @@ from feedloom.operators import retrieval as rt
 from feedloom.operators.similarity import topic_similarity
 from feedloom.plans.feed import feed_viewers
 from feedloom.plans.retrieval import discovery_candidates, social_for
+from feedloom.session import checkpoint_root
 from feedloom.sources.tables import Tables
 
 FEED_COLUMNS = ["viewer_id", "position", "post_id", "author_id", "username", "display_name", "content", "media_key",
@@ -46,9 +47,13 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
                                             cfg.cold_start_seed, cfg.dim)
     social = social_for(t, as_of, cfg, viewers)
     discovery = discovery_candidates(interests, t.post_vectors, cfg.per_source_limit, approximate=approximate)
-    merged = rt.merge_candidates(social, discovery)
+    merged = rt.merge_candidates(social, discovery.withColumnRenamed("similarity", "search_similarity"),
+                                 carry=("search_similarity",))
     seen = rt.seen_posts(t.impressions if impressions is None else impressions, as_of, cfg.lookback)
-    capped = rt.cap_candidates(merged, seen, cfg.max_candidates)
+    # The candidate set feeds the feature joins and the scorer through several branches; it is
+    # computed once and checkpointed to the shared folder (at most 150 rows per viewer).
+    checkpoint_root(t.spark)
+    capped = rt.cap_candidates(merged, seen, cfg.max_candidates).checkpoint(eager=True)
 
     if feature_mode == "store":
         if restrict_features:
@@ -59,9 +64,10 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
             post_view = ft.post_stats(t.posts, t.follows, t.post_vectors, as_of, followers=followers)
         featured = ft.join_ranking_features(capped, user_view, post_view)
         featured = ft.join_affinity(featured, ft.user_author_affinity(t.likes, t.posts, as_of))
-        featured = topic_similarity(featured, interests, t.post_vectors)
+        featured = topic_similarity(featured, interests, t.post_vectors, known="search_similarity", precise=False)
     else:
-        featured = ft.join_cached_features(capped, ft.user_feature_cache(t.users, as_of, cfg.user_cache_ttl),
+        featured = ft.join_cached_features(capped.drop("search_similarity"),
+                                           ft.user_feature_cache(t.users, as_of, cfg.user_cache_ttl),
                                            ft.post_feature_cache(t.posts, t.likes, as_of, cfg.post_cache_ttl))
 
     if callable(scorer):
