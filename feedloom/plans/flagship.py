@@ -27,7 +27,8 @@ from feedloom.operators import ranking as rk
 from feedloom.operators import retrieval as rt
 from feedloom.operators.similarity import topic_similarity
 from feedloom.plans.feed import feed_viewers
-from feedloom.plans.retrieval import discovery_candidates, social_for
+from feedloom.operators import vectors as vx
+from feedloom.plans.retrieval import as_discovery, discovery_candidates, discovery_inputs, social_for
 from feedloom.session import checkpoint_root
 from feedloom.sources.tables import Tables
 
@@ -37,7 +38,7 @@ FEED_COLUMNS = ["viewer_id", "position", "post_id", "author_id", "username", "di
 
 def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, feature_mode: str = "store",
                scorer="pclick", approximate: bool = False, impressions: DataFrame | None = None,
-               restrict_features: bool = True) -> DataFrame:
+               restrict_features: bool = True, similarity_from_search: bool = True) -> DataFrame:
     """One page per viewer; see the module docstring for the stages and options."""
     if feature_mode not in ("store", "cache") or (not callable(scorer) and scorer not in ("pclick", "heuristic")):
         raise ValueError(f"unknown feature_mode {feature_mode!r} or scorer {scorer!r}")
@@ -46,13 +47,24 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
     interests = em.resolve_interest_vectors(viewer_users, t.interest_vectors, as_of, cfg.interest_ttl,
                                             cfg.cold_start_seed, cfg.dim)
     social = social_for(t, as_of, cfg, viewers)
-    discovery = discovery_candidates(interests, t.post_vectors, cfg.per_source_limit, approximate=approximate)
+    checkpoint_root(t.spark)
+    pair_sims = None
+    if approximate:
+        discovery = discovery_candidates(interests, t.post_vectors, cfg.per_source_limit, approximate=True)
+    else:
+        # One blocked search yields both each viewer's discovery top-k and the similarity of every
+        # social candidate with a vector, read off the same matrix products.
+        viewer_vectors, post_rows = discovery_inputs(interests, t.post_vectors)
+        want = social.groupBy("viewer_id").agg(F.collect_list("post_id").alias("want"))
+        cells = vx.exact_cells(viewer_vectors.join(want, "viewer_id", "left"), post_rows,
+                               cfg.per_source_limit).checkpoint(eager=True)
+        discovery = as_discovery(vx.merge_top_k(cells, cfg.per_source_limit))
+        pair_sims = cells.where("wanted").select("viewer_id", "post_id", F.col("similarity").alias("pair_similarity"))
     merged = rt.merge_candidates(social, discovery.withColumnRenamed("similarity", "search_similarity"),
                                  carry=("search_similarity",))
     seen = rt.seen_posts(t.impressions if impressions is None else impressions, as_of, cfg.lookback)
     # The candidate set feeds the feature joins and the scorer through several branches; it is
     # computed once and checkpointed to the shared folder (at most 150 rows per viewer).
-    checkpoint_root(t.spark)
     capped = rt.cap_candidates(merged, seen, cfg.max_candidates).checkpoint(eager=True)
 
     if feature_mode == "store":
@@ -64,7 +76,14 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
             post_view = ft.post_stats(t.posts, t.follows, t.post_vectors, as_of, followers=followers)
         featured = ft.join_ranking_features(capped, user_view, post_view)
         featured = ft.join_affinity(featured, ft.user_author_affinity(t.likes, t.posts, as_of))
-        featured = topic_similarity(featured, interests, t.post_vectors, known="search_similarity", precise=False)
+        if pair_sims is not None and similarity_from_search:
+            # Every candidate's similarity is known: discovery rows from the search, social rows
+            # from the same search; a post without a vector has similarity 0.0.
+            featured = featured.join(pair_sims, ["viewer_id", "post_id"], "left").withColumn(
+                "similarity", F.coalesce("search_similarity", "pair_similarity", F.lit(0.0))).drop(
+                "search_similarity", "pair_similarity")
+        else:
+            featured = topic_similarity(featured, interests, t.post_vectors, known="search_similarity")
     else:
         featured = ft.join_cached_features(capped.drop("search_similarity"),
                                            ft.user_feature_cache(t.users, as_of, cfg.user_cache_ttl),

@@ -55,3 +55,13 @@ def test_restricted_feature_views_change_nothing(spark, tables):
     a = build_feed(t, DEFAULT_AS_OF, restrict_features=True)
     b = build_feed(t, DEFAULT_AS_OF, restrict_features=False)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_similarities_from_search_equal_vector_joins(spark):
+    t = Tables(spark, scale_dir("sf0.01"))
+    a = build_feed(t, DEFAULT_AS_OF, similarity_from_search=True).select("viewer_id", "position", "post_id", "rank_score")
+    b = build_feed(t, DEFAULT_AS_OF, similarity_from_search=False).select(
+        "viewer_id", "position", F.col("post_id").alias("other_post"), F.col("rank_score").alias("other"))
+    j = a.join(b, ["viewer_id", "position"], "full").cache()
+    assert j.where("post_id IS NULL OR other IS NULL OR post_id <> other_post").count() == 0
+    assert j.where(F.abs(F.col("rank_score") - F.col("other")) > 1e-4).count() == 0
