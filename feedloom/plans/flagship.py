@@ -49,8 +49,9 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
     social = social_for(t, as_of, cfg, viewers)
     checkpoint_root(t.spark)
     pair_sims = None
-    if approximate:
-        discovery = discovery_candidates(interests, t.post_vectors, cfg.per_source_limit, approximate=True)
+    if approximate or feature_mode != "store":
+        # Cached features carry no similarity, so the search only needs its top-k.
+        discovery = discovery_candidates(interests, t.post_vectors, cfg.per_source_limit, approximate=approximate)
     else:
         # One blocked search yields both each viewer's discovery top-k and the similarity of every
         # social candidate with a vector, read off the same matrix products.
