@@ -19,9 +19,10 @@ from feedloom.llm import blocks
 from feedloom.llm.blocks import Sums, Texts, held, received
 from feedloom.llm.storage import prepared
 
-ANCHOR = 20
+ANCHOR = 16
+SORTED_BYTES = 1 << 20
 END = 255  # a byte that no UTF-8 text has, and larger than all that it has
-PIECES = "part long, block long, number binary, first_id binary, last_id binary, length binary, text binary"
+PIECES = "part long, block long, number binary, anchor binary, first_id binary, last_id binary, length binary, text binary"
 RUNS = "block long, number binary, start binary, length binary, first_id binary"
 
 
@@ -123,8 +124,36 @@ def same_as_before(text: np.ndarray, order: np.ndarray, size: int) -> np.ndarray
     return same
 
 
-def packed(values: np.ndarray, kind: type = np.int64) -> bytes:
-    return values.astype(kind).tobytes()
+def earliest(sent: np.ndarray, begin: np.ndarray, length: np.ndarray, low: np.ndarray, high: np.ndarray,
+             size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The smallest id that has each string of some pieces, as runs: piece, start in it, length, id.
+
+    Pieces begin at ``begin`` in ``sent``. Runs whose id is not below the piece's largest, ``high``, are left out.
+    """
+    sizes = length + size - 1
+    text = np.full(int(sizes.sum()) + len(sizes) + size + 7, END, np.uint8)
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    text[ranges(starts, sizes)] = sent[ranges(begin, sizes)]
+    wanted, piece = ranges(starts, length), np.repeat(np.arange(len(length)), length)
+    order = suffix_order(text, wanted, size)
+    place = np.empty(len(text), np.int64)
+    place[wanted] = np.arange(len(wanted))
+    place = place[order]
+    groups = np.flatnonzero(~same_as_before(text, order, size))
+    least = np.minimum.reduceat(low[piece[place]], groups)
+    first = np.empty(len(wanted), np.int64)
+    first[place] = np.repeat(least, np.diff(np.append(groups, len(order))))
+    new = np.ones(len(wanted), bool)
+    new[1:] = (first[1:] != first[:-1]) | (piece[1:] != piece[:-1])
+    at = np.flatnonzero(new)
+    runs = np.diff(np.append(at, len(wanted)))
+    useful = first[at] < high[piece[at]]
+    at, runs = at[useful], runs[useful]
+    return piece[at], wanted[at] - starts[piece[at]], runs, first[at]
+
+
+def packed(values: np.ndarray) -> bytes:
+    return values.astype(np.int64).tobytes()
 
 
 def without_earlier(docs: DataFrame, size: int = 50) -> DataFrame:
@@ -137,7 +166,7 @@ def without_earlier(docs: DataFrame, size: int = 50) -> DataFrame:
     Other columns are ignored. ``size`` is at least ANCHOR.
     """
     prepared(docs.sparkSession)
-    dealt, n_blocks = blocks.dealt_to_blocks(docs.select("doc_id", "text"))
+    dealt, n_blocks = blocks.dealt_to_blocks(docs.select("doc_id", "text"), 2 << 20)
     n_parts = n_blocks // 8 + 1
 
     def send_anchors(table: pa.Table) -> pa.Table:
@@ -163,44 +192,37 @@ def without_earlier(docs: DataFrame, size: int = 50) -> DataFrame:
             for group in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1) if len(part) else []:
                 mine = number[group]
                 start, length = found.start[found.example[mine]], found.n[found.example[mine]]
-                rows.append((int(part[group[0]]), block, packed(mine), packed(low[mine]), packed(high[mine]), packed(length),
+                anchors = (found.anchor[found.example[mine]] >> np.uint64(32)).astype(np.uint32).tobytes()
+                rows.append((int(part[group[0]]), block, packed(mine), anchors, packed(low[mine]), packed(high[mine]), packed(length),
                              texts.bytes[ranges(start, length + size - 1)].tobytes()))
-        kinds = [pa.int64()] * 2 + [pa.binary()] * 5
-        columns = zip(*rows) if rows else [[]] * 7
+        kinds = [pa.int64()] * 2 + [pa.binary()] * 6
+        columns = zip(*rows) if rows else [[]] * 8
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)],
-                        names=["part", "block", "number", "first_id", "last_id", "length", "text"])
+                        names=["part", "block", "number", "anchor", "first_id", "last_id", "length", "text"])
 
     def sort(table: pa.Table) -> pa.Table:
-        """Find, for every string sent, the smallest id that has it; answer with runs of equal ids."""
+        """Find, for every string sent, the smallest id that has it; answer with runs of equal ids.
+
+        Pieces are sorted some at a time, those of one anchor together, which bounds the arrays.
+        """
         number, low, high, length = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64)
                                      for name in ("number", "first_id", "last_id", "length"))
-        sent = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
-        sizes = length + size - 1
-        text = np.full(len(sent) + len(sizes) + size + 7, END, np.uint8)
-        starts = np.cumsum(sizes + 1) - sizes - 1
-        text[ranges(starts, sizes)] = sent
-        wanted, piece = ranges(starts, length), np.repeat(np.arange(len(length)), length)
-        order = suffix_order(text, wanted, size)
-        owner = np.zeros(len(text), np.int64)
-        owner[wanted] = piece
-        groups = np.flatnonzero(~same_as_before(text, order, size))
-        least = np.minimum.reduceat(low[owner[order]], groups)
-        first = np.empty(len(text), np.int64)
-        first[order] = np.repeat(least, np.diff(np.append(groups, len(order))))
-        first = first[wanted]
-        useful = first < high[piece]
-        new = np.ones(len(wanted), bool)
-        new[1:] = (first[1:] != first[:-1]) | (piece[1:] != piece[:-1])
-        at = np.flatnonzero(new)
-        runs = np.diff(np.append(at, len(wanted)))
-        keep = useful[at]
-        at, runs = at[keep], runs[keep]
-        of = np.repeat(np.arange(table.num_rows), [len(x) // 8 for x in table["number"].to_pylist()])[piece[at]]
-        cuts = np.searchsorted(of, np.arange(table.num_rows + 1))
-        columns = [number[piece[at]], wanted[at] - starts[piece[at]], runs, first[at]]
-        some = [i for i in range(table.num_rows) if cuts[i] < cuts[i + 1]]
-        return pa.table([table["block"].take(pa.array(some, pa.int64())),
-                         *(pa.array([packed(c[cuts[i] : cuts[i + 1]]) for i in some], pa.binary()) for c in columns)],
+        anchor = np.frombuffer(b"".join(table["anchor"].to_pylist()), np.uint32)
+        text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
+        starts = np.cumsum(length + size - 1) - length - size + 1
+        turn = blocks.mix(anchor.astype(np.uint64)) % np.uint64(len(text) // SORTED_BYTES + 1)
+        order = np.argsort(turn, kind="stable")
+        some = np.split(order, np.flatnonzero(np.diff(turn[order])) + 1)
+        found = [(mine[piece], *runs) for mine in some
+                 for piece, *runs in [earliest(text, starts[mine], length[mine], low[mine], high[mine], size)]]
+        piece, start, runs, first = (np.concatenate(column) for column in zip(*found))
+        of = np.repeat(np.arange(table.num_rows), [len(x) // 8 for x in table["number"].to_pylist()])[piece]
+        order = np.argsort(of, kind="stable")
+        cuts = np.searchsorted(of[order], np.arange(table.num_rows + 1))
+        columns = [column[order] for column in (number[piece], start, runs, first)]
+        told = [i for i in range(table.num_rows) if cuts[i] < cuts[i + 1]]
+        return pa.table([table["block"].take(pa.array(told, pa.int64())),
+                         *(pa.array([packed(c[cuts[i] : cuts[i + 1]]) for i in told], pa.binary()) for c in columns)],
                         names=["block", "number", "start", "length", "first_id"])
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
