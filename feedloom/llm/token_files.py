@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedloom.llm.storage import file_system, prepared
-from feedloom.llm.tokens import WordTokenizer
+from feedloom.llm.tokens import word_tokenizer
 
 NO_ID = np.iinfo(np.int64).min
 PARTS = "part long, name string, n_docs long, n_tokens long, id_bytes long"
@@ -36,7 +36,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> Data
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = file_system(folder)
-        part, tokenizer = TaskContext.get().partitionId(), WordTokenizer(tokenizer_path)
+        part, tokenizer = TaskContext.get().partitionId(), word_tokenizer(tokenizer_path)
         name, width = f"{part:08d}-{uuid.uuid4().hex[:8]}", tokenizer.type.itemsize
         store.create_dir(root, recursive=True)
         n_docs = n_tokens = 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ class WordTokenizer(dict):
     memory of remembered words: when it is passed, the memory starts anew.
     """
 
-    def __init__(self, path: str, most_words: int = 800_000):
+    def __init__(self, path: str, most_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -32,10 +33,21 @@ class WordTokenizer(dict):
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([END_ID], self.type).tobytes()
         self.most_words = most_words
+        self.parts_marks = all(self.ids(f"Ab{mark}") == self.ids("ab") + self.ids(mark) for mark in ".,")
+
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, self.type).tobytes()
+        # A vocabulary that ignores case and parts letters from full stops and commas needs fewer words.
+        small = word.lower() if self.parts_marks else word
+        if self.parts_marks and small[-1:] in b".," and small[-2:-1].isalpha():
+            packed = self[small[:-1]] + self[small[-1:]]
+        elif small != word:
+            packed = self[small]
+        else:
+            packed = np.array(self.ids(word.decode()), self.type).tobytes()
+        self[word] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
@@ -45,6 +57,12 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, (text or "").encode().split())) + self.end
 
 
+@lru_cache(1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The process's tokenizer, whose memory serves all tasks that a Python worker runs."""
+    return WordTokenizer(path)
+
+
 def token_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode every document once and store the ids: part, start (within the part), doc_id, ids.
 
@@ -54,7 +72,7 @@ def token_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     prepared(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, start = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, part, start = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [tokenizer.encode(text.as_py()) for text in batch.column("text")]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // tokenizer.type.itemsize
