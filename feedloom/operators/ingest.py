@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from feedloom.config import DEFAULT_CONFIG
 from feedloom.functions.scalars import clean_base64, code_points, is_padded_base64, seeded_uniform_vector, stable_uuid
+from feedloom.operators.ranking import positions_within
 
 # Usernames are compared ignoring case and accents (but not spaces), as a case- and
 # accent-insensitive database collation does.
@@ -288,3 +289,48 @@ def follower_lists(users: DataFrame, follows: DataFrame) -> DataFrame:
     out = users.select("user_id").join(lists, "user_id", "left")
     followers = F.coalesce("followers", F.array().cast("array<string>"))
     return out.select("user_id", followers.alias("followers"), F.size(followers).cast("long").alias("follower_count"))
+
+
+def follower_pages(users: DataFrame, follows: DataFrame, page_size: int = 100) -> DataFrame:
+    """Every user's distinct followers in ascending order, as numbered pages of ``page_size`` ids.
+
+    Followers are numbered across tasks, so an account with millions of them is never in one place.
+    A user nobody follows has one empty page.
+    """
+    pairs = follows.select(F.col("followee_id").alias("user_id"), "follower_id").distinct()
+    counts = pairs.groupBy("user_id").agg(F.count("*").alias("follower_count"))
+    pages = (positions_within(pairs, "user_id", [F.col("follower_id")], "position")
+             .groupBy("user_id", F.ceil(F.col("position") / page_size).cast("int").alias("page"))
+             .agg(F.sort_array(F.collect_list("follower_id")).alias("followers")))
+    return (users.select("user_id").join(counts, "user_id", "left").join(pages, "user_id", "left")
+            .select("user_id", F.coalesce("page", F.lit(1)).alias("page"),
+                    F.coalesce("followers", F.array().cast("array<string>")).alias("followers"),
+                    F.coalesce("follower_count", F.lit(0)).alias("follower_count")))
+
+
+def store_differences(posts: DataFrame, likes: DataFrame, events: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Posts on which the system of record, the valid new-post messages and the vector store disagree.
+
+    One row per post and issue. Each store is reduced to one row per post before they meet. Likes of
+    posts that do not exist are ignored.
+    """
+    liked = likes.groupBy("post_id").agg(F.count("*").alias("n_likes"))
+    stored = posts.select("post_id", "user_id", "like_count", "media_type", "media_key", F.lit(True).alias("in_posts")).join(
+        liked, "post_id", "left")
+    named = events.groupBy("post_id").agg(F.min("user_id").alias("first_author"), F.max("user_id").alias("last_author"))
+    embedded = vectors.select("post_id", F.col("user_id").alias("vector_author"))
+    both = stored.join(named, "post_id", "full").join(embedded, "post_id", "full")
+    here, event, vector = (F.col(c).isNotNull() for c in ("in_posts", "first_author", "vector_author"))
+    author = F.col("user_id")
+    issues = {
+        "no_event": here & ~event,
+        "no_vector": here & ~vector,
+        "event_author": here & event & ((F.col("first_author") != author) | (F.col("last_author") != author)),
+        "vector_author": here & vector & (F.col("vector_author") != author),
+        "like_count": here & (F.col("like_count") != F.coalesce("n_likes", F.lit(0))),
+        "media_lost": here & F.col("media_type").isNotNull() & F.col("media_key").isNull(),
+        "event_without_post": ~here & event,
+        "vector_without_post": ~here & vector,
+    }
+    found = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in issues.items()]))
+    return both.select("post_id", F.explode(found).alias("issue"))

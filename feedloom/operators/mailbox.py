@@ -13,6 +13,9 @@ from feedloom.config import DEFAULT_CONFIG
 from feedloom.functions.scalars import micros
 
 
+DELIVERIES_PER_TASK = 200_000
+
+
 def celebrity_authors(follows: DataFrame, cap: int = DEFAULT_CONFIG.celebrity_cap) -> DataFrame:
     """Followees with at least ``cap`` distinct followers; fan-out skips their posts.
 
@@ -33,8 +36,9 @@ def fan_out(posts: DataFrame, follows: DataFrame, cap: int = DEFAULT_CONFIG.cele
 
     Celebrity authors deliver nothing; the follow must exist when the post is created (a later
     follow does not backfill). Both sides drop celebrity edges before the join, so the only
-    keys left in the equi-join have fewer than ``cap`` followers each. Repeated follow rows
-    deliver once.
+    keys left in the equi-join have fewer than ``cap`` followers each. An author with many posts and
+    followers is spread over as many tasks as the deliveries need. Repeated follow rows deliver
+    once.
     """
     celebs = celebrities if celebrities is not None else celebrity_authors(follows, cap)
     celeb_ids = celebs.select(F.col("author_id"))
@@ -43,19 +47,27 @@ def fan_out(posts: DataFrame, follows: DataFrame, cap: int = DEFAULT_CONFIG.cele
         .join(celeb_ids, "author_id", "left_anti")
     )
     # Repeated follow rows are copies; they are removed on the edge table, which is far smaller
-    # than the deliveries it produces. The edges are hash-partitioned by author into the
-    # configured shuffle parallelism: the join multiplies rows by posts per author, so partition
-    # counts sized from its inputs alone would be far too few. No key left has more than ``cap``
-    # edges, so the partitioning has no hot key.
-    parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # than the deliveries it produces.
     f = (
         follows.select(F.col("followee_id").alias("author_id"), "follower_id", F.col("created_at").alias("followed_at"))
         .join(celeb_ids, "author_id", "left_anti")
-        .repartition(parts, "author_id")
         .groupBy("author_id", "follower_id").agg(F.min("followed_at").alias("followed_at"))
     )
+    # Deliveries of an author are posts times followers. Where that exceeds a task's share, the posts
+    # are dealt to several slices and each slice gets its own copy of the edges.
+    slices = (
+        p.groupBy("author_id").agg(F.count("*").alias("n_posts"))
+        .join(f.groupBy("author_id").agg(F.count("*").alias("n_followers")), "author_id")
+        .select("author_id", F.ceil(F.col("n_posts") * F.col("n_followers") / DELIVERIES_PER_TASK).cast("int").alias("slices"))
+        .where("slices > 1")
+    )
+    n_slices = F.coalesce("slices", F.lit(1))
+    p = p.join(slices, "author_id", "left").withColumn("slice", F.pmod(F.xxhash64("post_id"), n_slices).cast("int"))
+    f = f.join(slices, "author_id", "left").withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    # The join multiplies rows, so partition counts sized from its inputs alone would be far too few.
+    parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        p.join(f, "author_id")
+        p.join(f.repartition(parts, "author_id", "slice"), ["author_id", "slice"])
         .where(F.col("followed_at") <= F.col("delivered_at"))
         .select(F.col("follower_id").alias("viewer_id"), "post_id", "author_id", "delivered_at")
     )
@@ -174,10 +186,13 @@ def pull_celebrity_posts(posts: DataFrame, follows: DataFrame, as_of: datetime,
         .withColumn("author_rank", F.row_number().over(w))
         .where(F.col("author_rank") <= F.lit(k))
     )
-    edges = follows.select(F.col("followee_id").alias("author_id"), F.col("follower_id").alias("viewer_id"))
-    # ``newest`` holds at most k rows per celebrity, so it is the small side of the join; the
-    # edge side, where one celebrity may own a third of all rows, is never shuffled by author.
-    pulled = edges.join(newest, "author_id").select(
+    # ``newest`` holds at most k rows per celebrity. A copy of them for every slice of followers lets
+    # the edges of one celebrity, who may own a third of all rows, spread over all tasks.
+    parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    newest = newest.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    edges = follows.select(F.col("followee_id").alias("author_id"), F.col("follower_id").alias("viewer_id"),
+                           F.pmod(F.xxhash64("follower_id"), F.lit(parts)).cast("int").alias("slice"))
+    pulled = edges.join(newest, ["author_id", "slice"]).select(
         "viewer_id", "post_id", "author_id", "created_at", F.col("author_rank").cast("int")
     )
     return pulled.dropDuplicates(["viewer_id", "post_id"])

@@ -72,7 +72,7 @@ def refresh_features(spark: SparkSession, t: Tables, as_of: datetime, store: str
         schema, keys = VIEW_SCHEMAS[name]
         snap_path = f"{store}/snapshots/{name}"
         write_snapshot(df, snap_path, schema)
-        snaps = read_snapshots(spark, snap_path, schema)
+        snaps = read_snapshots(spark, snap_path, schema, start, end)
         online = ft.materialize_latest(snaps, keys, start, end)
         online.write.mode("errorifexists").parquet(f"{store}/online/{name}/{as_of.strftime('%Y%m%dT%H%M%S')}")
         now_rows = snaps.where(F.col("event_timestamp") == F.lit(as_of))

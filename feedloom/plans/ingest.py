@@ -260,3 +260,36 @@ SELECT seq, status,
   CASE WHEN status = 'ok' THEN coalesce({_MEDIA_OK}, false) END AS has_media,
   CASE WHEN status = 'ok' THEN CAST(coalesce(length(content), 0) AS INTEGER) END AS content_length
 FROM s"""
+
+
+def run_follower_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's followers in pages of 100."""
+    t = Tables(spark, root)
+    return ig.follower_pages(t.users, t.follows)
+
+
+FOLLOWER_PAGES_SQL = """WITH e AS (SELECT DISTINCT followee_id, follower_id FROM follows),
+n AS (SELECT *, row_number() OVER (PARTITION BY followee_id ORDER BY follower_id) - 1 AS i,
+  count(*) OVER (PARTITION BY followee_id) AS c FROM e)
+SELECT u.user_id, CAST(coalesce(i // 100 + 1, 1) AS INT) AS page,
+  coalesce(list(follower_id ORDER BY follower_id) FILTER (follower_id IS NOT NULL), []) AS followers,
+  coalesce(max(c), 0) AS follower_count
+FROM users u LEFT JOIN n ON n.followee_id = u.user_id GROUP BY u.user_id, coalesce(i // 100 + 1, 1)"""
+
+
+def run_reconcile_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Posts on which the stored posts, the message log and the vector store disagree."""
+    t = Tables(spark, root)
+    return ig.store_differences(t.posts, t.likes, ig.parse_post_events(t.post_events)[0], t.post_vectors)
+
+
+RECONCILE_STORES_SQL = f"""WITH e AS ({PARSE_NEW_POST_EVENTS_SQL}),
+l AS (SELECT post_id, count(*) AS n FROM likes GROUP BY post_id)
+SELECT post_id, 'no_event' AS issue FROM posts WHERE post_id NOT IN (SELECT post_id FROM e)
+UNION ALL SELECT post_id, 'no_vector' FROM posts WHERE post_id NOT IN (SELECT post_id FROM post_vectors)
+UNION SELECT p.post_id, 'event_author' FROM posts p JOIN e USING (post_id) WHERE e.user_id <> p.user_id
+UNION SELECT p.post_id, 'vector_author' FROM posts p JOIN post_vectors v USING (post_id) WHERE v.user_id <> p.user_id
+UNION ALL SELECT post_id, 'like_count' FROM posts LEFT JOIN l USING (post_id) WHERE like_count <> coalesce(n, 0)
+UNION ALL SELECT post_id, 'media_lost' FROM posts WHERE media_type IS NOT NULL AND media_key IS NULL
+UNION SELECT post_id, 'event_without_post' FROM e WHERE post_id NOT IN (SELECT post_id FROM posts)
+UNION ALL SELECT post_id, 'vector_without_post' FROM post_vectors WHERE post_id NOT IN (SELECT post_id FROM posts)"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -47,8 +48,8 @@ def apply_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared, durable folder there. Only when the session leaves it unset (a
-    local run or a test) is a fresh local folder created and registered.
+    A cluster must name a shared, durable folder there. Only a local session that leaves it unset,
+    as in tests, gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError(f"Set spark.checkpoint.dir to a folder that all executors of {sc.master} share.")
     local = tempfile.mkdtemp(prefix="feedloom-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -6,6 +6,8 @@ version folder, and readers resolve the newest version.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
@@ -34,10 +36,19 @@ def write_snapshot(df: DataFrame, path: str, schema: T.StructType) -> None:
      .partitionBy("snapshot_id").parquet(path))
 
 
-def read_snapshots(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All snapshot rows of a feature view, typed by its declared schema."""
+def read_snapshots(spark: SparkSession, path: str, schema: T.StructType, start: datetime | None = None,
+                   end: datetime | None = None) -> DataFrame:
+    """Snapshot rows of a feature view, typed by its declared schema.
+
+    ``start`` and ``end`` (inclusive) leave out whole snapshots by their partition, unread.
+    """
     full = T.StructType(schema.fields + [T.StructField("snapshot_id", T.StringType(), True)])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(full).parquet(path)
+    if start is not None:
+        rows = rows.where(F.col("snapshot_id") >= f"{start:%Y%m%dT%H%M%S}")
+    if end is not None:
+        rows = rows.where(F.col("snapshot_id") <= f"{end:%Y%m%dT%H%M%S}")
+    return rows.select(*schema.fieldNames())
 
 
 def write_version(df: DataFrame, table_root: str, version: int) -> str:
