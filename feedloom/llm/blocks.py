@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 3 << 19
 KEYS = "part long, block long, keys binary"
 BASE = 0x9E3779B97F4A7C15
 

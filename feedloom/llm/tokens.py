@@ -24,7 +24,7 @@ class WordTokenizer(dict):
     memory of remembered words: when it is passed, the memory starts anew.
     """
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
