@@ -46,17 +46,20 @@ def _sum_squares(v: Column) -> Column:
     return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
 
 
-def unit_vector(v, as_float: bool = False) -> Column:
+def vector_norm(v) -> Column:
+    """Length of a vector as a double; null when the vector is null or holds a null."""
+    return F.sqrt(_sum_squares(_col(v)))
+
+
+def unit_vector(v) -> Column:
     """The vector scaled to length 1 as ``array<double>``; null when null, empty or all zero.
 
     Normalising once per entity leaves one dot product per pair of entities. The norm is
     computed once per row and carried into the element-wise lambda as a value.
-    With ``as_float`` the result is ``array<float>``: half the bytes to move, at float precision.
     """
     v = _col(v)
     with_norm = F.struct(v.alias("v"), F.sqrt(_sum_squares(v)).alias("n"))
-    unit = scale_by_norm(with_norm)
-    return F.transform(unit, lambda x: x.cast("float")) if as_float else unit
+    return scale_by_norm(with_norm)
 
 
 def scale_by_norm(vec_and_norm: Column) -> Column:
@@ -77,17 +80,6 @@ def dot_product(a, b) -> Column:
     return F.aggregate(prods, F.lit(0.0), lambda acc, p: acc + p)
 
 
-def safe_cosine(unit_a, unit_b) -> Column:
-    """Cosine of two unit vectors made by ``unit_vector``.
-
-    0.0 when either side is missing, empty or all zero (null unit vector), or when the lengths
-    differ; clamped to [-1, 1] against rounding.
-    """
-    a, b = _col(unit_a), _col(unit_b)
-    usable = a.isNotNull() & b.isNotNull() & (F.size(a) == F.size(b))
-    return F.when(usable, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot_product(a, b)))).otherwise(F.lit(0.0))
-
-
 def seeded_uniform_vector(key, seed: str, dim: int) -> Column:
     """``dim`` floats in [-1, 1) drawn from ``seed`` and ``key`` only.
 

@@ -156,16 +156,18 @@ def join_ranking_features(candidates: DataFrame, user_view: DataFrame, post_view
 
 
 def join_affinity(candidates: DataFrame, affinity: DataFrame, authors: DataFrame | None = None) -> DataFrame:
-    """Attach ``affinity_score`` of (viewer, author) as double, 0.0 with no author or no pair.
+    """Attach ``affinity_score`` of (viewer, author) as double and ``interaction_count``, 0 with no author or no pair.
 
     ``authors`` maps ``post_id`` to ``author_id`` when the candidates do not carry it.
     """
     c = candidates
     if "author_id" not in c.columns:
         c = c.join(authors.select("post_id", "author_id"), "post_id", "left")
-    a = affinity.select(F.col("user_id").alias("viewer_id"), "author_id", F.col("affinity_score").alias("_aff"))
+    a = affinity.select(F.col("user_id").alias("viewer_id"), "author_id", F.col("affinity_score").alias("_aff"),
+                        F.col("interaction_count").alias("_n"))
     return c.join(a, ["viewer_id", "author_id"], "left").withColumn(
-        "affinity_score", F.coalesce(F.col("_aff").cast("double"), F.lit(0.0))).drop("_aff")
+        "affinity_score", F.coalesce(F.col("_aff").cast("double"), F.lit(0.0))).withColumn(
+        "interaction_count", F.coalesce("_n", F.lit(0))).drop("_aff", "_n")
 
 
 def join_cached_features(candidates: DataFrame, user_cache: DataFrame, post_cache: DataFrame) -> DataFrame:
