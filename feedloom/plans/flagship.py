@@ -3,12 +3,16 @@
 Stages, all in one lazy plan per build:
 
 1. viewers: users who asked for a feed;
-2. social candidates: the newest 100 entries of each viewer's live mailbox;
-3. discovery candidates: the 100 posts most similar to the viewer's interest vector (stored
-   if fresh, else a reproducible cold start), own posts excluded;
+2. social candidates: the newest 100 posts of each viewer's live mailbox and, with
+   ``pull_celebrities``, of the celebrities it follows, whose posts are not delivered to mailboxes;
+3. discovery candidates: the 100 posts most similar to the viewer's interest vector, own posts
+   excluded, by approximate search over a stored ``index``, or exactly with ``approximate=False``.
+   The vector is the stored one if fresh, else a reproducible cold start; with
+   ``cold_start=False`` it is the stored one whatever its age, and viewers without one get none;
 4. ordered merge, removal of posts seen in the last 24 hours, first 150 in merge order;
 5. features: the user, post and user-author feature views plus topic similarity
-   (``feature_mode='store'``), or the live caches (``feature_mode='cache'``);
+   (``feature_mode='store'``), or the live caches (``feature_mode='cache'``); ``engagement`` adds
+   rates per user, and ``use_post_age=False`` leaves age to the features, where it may be unknown;
 6. score: the click score (``scorer='pclick'``), the heuristic fallback (``'heuristic'``), or
    any callable that adds ``rank_score`` to the featured candidates (a learned model);
 7. shortlist of 60 by rounded score, at most 2 posts per author, page of 20, hydration.
@@ -21,14 +25,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedloom.config import DEFAULT_AS_OF, DEFAULT_CONFIG, FeedConfig
+from feedloom.functions.scalars import epoch_seconds
 from feedloom.operators import embedding as em
 from feedloom.operators import features as ft
+from feedloom.operators import mailbox as mb
+from feedloom.operators import metrics as mt
 from feedloom.operators import ranking as rk
 from feedloom.operators import retrieval as rt
 from feedloom.operators.similarity import topic_similarity
 from feedloom.plans.feed import feed_viewers
-from feedloom.operators import vectors as vx
-from feedloom.plans.retrieval import as_discovery, discovery_candidates, discovery_inputs, social_for
+from feedloom.plans.delivery import deliveries_as_of
+from feedloom.plans.retrieval import discovery_candidates, social_for
 from feedloom.session import checkpoint_root
 from feedloom.sources.tables import Tables
 
@@ -37,30 +44,23 @@ FEED_COLUMNS = ["viewer_id", "position", "post_id", "author_id", "username", "di
 
 
 def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, feature_mode: str = "store",
-               scorer="pclick", approximate: bool = False, impressions: DataFrame | None = None,
-               restrict_features: bool = True, similarity_from_search: bool = True) -> DataFrame:
+               scorer="pclick", approximate: bool = True, index: str | None = None, impressions: DataFrame | None = None,
+               restrict_features: bool = True, similarity_from_search: bool = True, use_post_age: bool = True,
+               pull_celebrities: bool = True, cold_start: bool = True, engagement: DataFrame | None = None) -> DataFrame:
     """One page per viewer; see the module docstring for the stages and options."""
     if feature_mode not in ("store", "cache") or (not callable(scorer) and scorer not in ("pclick", "heuristic")):
         raise ValueError(f"unknown feature_mode {feature_mode!r} or scorer {scorer!r}")
-    viewers = feed_viewers(t)
-    viewer_users = t.users.join(viewers.select(F.col("viewer_id").alias("user_id")), "user_id", "left_semi")
-    interests = em.resolve_interest_vectors(viewer_users, t.interest_vectors, as_of, cfg.interest_ttl,
-                                            cfg.cold_start_seed, cfg.dim)
-    social = social_for(t, as_of, cfg, viewers)
     checkpoint_root(t.spark)
-    pair_sims = None
-    if approximate or feature_mode != "store":
-        # Cached features carry no similarity, so the search only needs its top-k.
-        discovery = discovery_candidates(interests, t.post_vectors, cfg.per_source_limit, approximate=approximate)
+    viewers = feed_viewers(t)
+    if cold_start:
+        viewer_users = t.users.join(viewers.select(F.col("viewer_id").alias("user_id")), "user_id", "left_semi")
+        interests = em.resolve_interest_vectors(viewer_users, t.interest_vectors, as_of, cfg.interest_ttl,
+                                                cfg.cold_start_seed, cfg.dim)
     else:
-        # One blocked search yields both each viewer's discovery top-k and the similarity of every
-        # social candidate with a vector, read off the same matrix products.
-        viewer_vectors, post_rows = discovery_inputs(interests, t.post_vectors)
-        want = social.groupBy("viewer_id").agg(F.collect_list("post_id").alias("want"))
-        cells = vx.exact_cells(viewer_vectors.join(want, "viewer_id", "left"), post_rows,
-                               cfg.per_source_limit).checkpoint(eager=True)
-        discovery = as_discovery(vx.merge_top_k(cells, cfg.per_source_limit))
-        pair_sims = cells.where("wanted").select("viewer_id", "post_id", F.col("similarity").alias("pair_similarity"))
+        interests = t.interest_vectors.join(viewers.select(F.col("viewer_id").alias("user_id")), "user_id", "left_semi")
+    interests = interests.checkpoint()  # read by the search and by the similarities of social candidates
+    social = social_with_celebrities(t, as_of, cfg, viewers) if pull_celebrities else social_for(t, as_of, cfg, viewers)
+    discovery = discovery_candidates(interests, t.post_vectors, cfg.per_source_limit, approximate, index)
     merged = rt.merge_candidates(social, discovery.withColumnRenamed("similarity", "search_similarity"),
                                  carry=("search_similarity",))
     seen = rt.seen_posts(t.impressions if impressions is None else impressions, as_of, cfg.lookback)
@@ -70,25 +70,25 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
 
     if feature_mode == "store":
         if restrict_features:
-            user_view, post_view = feature_views_for(t, viewers, capped, as_of)
+            user_view, post_view = feature_views_for(t, viewers, capped, as_of, engagement)
         else:
             followers = ft.follower_counts(t.follows)
-            user_view = ft.user_stats(t.users, t.follows, t.posts, t.interest_vectors, as_of, followers=followers)
+            user_view = ft.user_stats(t.users, t.follows, t.posts, t.interest_vectors, as_of, engagement, followers)
             post_view = ft.post_stats(t.posts, t.follows, t.post_vectors, as_of, followers=followers)
-        featured = ft.join_ranking_features(capped, user_view, post_view)
+        # The scorers use similarities, not vectors.
+        featured = ft.join_ranking_features(capped, user_view, post_view).drop("interest_vector", "embedding")
         featured = ft.join_affinity(featured, ft.user_author_affinity(t.likes, t.posts, as_of))
-        if pair_sims is not None and similarity_from_search:
-            # Every candidate's similarity is known: discovery rows from the search, social rows
-            # from the same search; a post without a vector has similarity 0.0.
-            featured = featured.join(pair_sims, ["viewer_id", "post_id"], "left").withColumn(
-                "similarity", F.coalesce("search_similarity", "pair_similarity", F.lit(0.0))).drop(
-                "search_similarity", "pair_similarity")
-        else:
+        if similarity_from_search:
             featured = topic_similarity(featured, interests, t.post_vectors, known="search_similarity")
+        else:
+            featured = topic_similarity(featured.drop("search_similarity"), interests, t.post_vectors)
     else:
         featured = ft.join_cached_features(capped.drop("search_similarity"),
                                            ft.user_feature_cache(t.users, as_of, cfg.user_cache_ttl),
                                            ft.post_feature_cache(t.posts, t.likes, as_of, cfg.post_cache_ttl))
+    if use_post_age:
+        ages = t.posts.select("post_id", epoch_seconds("created_at").alias("created_at_ts"))
+        featured = featured.drop("created_at_ts").join(ages, "post_id", "left")
 
     if callable(scorer):
         scored = scorer(featured)
@@ -110,7 +110,22 @@ def build_feed(t: Tables, as_of: datetime, cfg: FeedConfig = DEFAULT_CONFIG, fea
     return hydrated.select(*FEED_COLUMNS)
 
 
-def feature_views_for(t: Tables, viewers: DataFrame, candidates: DataFrame, as_of: datetime):
+def social_with_celebrities(t: Tables, as_of: datetime, cfg: FeedConfig, viewers: DataFrame) -> DataFrame:
+    """The newest posts per viewer from its mailbox and from the celebrities it follows, as one list.
+
+    An author's posts are either pushed to mailboxes or pulled here, never both.
+    """
+    k = cfg.per_source_limit
+    boxes = mb.mailboxes(deliveries_as_of(t, as_of, cfg, viewers), as_of, cfg.mailbox_ttl, k, unique=True)
+    edges = t.follows.join(viewers.select(F.col("viewer_id").alias("follower_id")), "follower_id", "left_semi")
+    pulled = mb.pull_celebrity_posts(t.posts, edges, as_of, k=k, celebrities=mb.celebrity_authors(t.follows, cfg.celebrity_cap))
+    both = boxes.select("viewer_id", "post_id", "delivered_at").unionByName(
+        pulled.select("viewer_id", "post_id", F.col("created_at").alias("delivered_at")))
+    return mb.social_candidates(mb.newest_entries(both, k), k)
+
+
+def feature_views_for(t: Tables, viewers: DataFrame, candidates: DataFrame, as_of: datetime,
+                      engagement: DataFrame | None = None):
     """User and post feature views restricted to the viewers and candidate posts of one build.
 
     Each aggregate reads only the edges and posts it needs (semi-joined on viewer, author or
@@ -122,7 +137,7 @@ def feature_views_for(t: Tables, viewers: DataFrame, candidates: DataFrame, as_o
     followers = ft.follower_counts(t.follows.join(ids.select(F.col("user_id").alias("followee_id")), "followee_id", "left_semi"))
     following = ft.following_counts(t.follows.join(ids.select(F.col("user_id").alias("follower_id")), "follower_id", "left_semi"))
     user_view = ft.user_stats(users, t.follows, t.posts.join(ids, "user_id", "left_semi"), t.interest_vectors, as_of,
-                              followers=followers, following=following)
+                              engagement, followers, following)
     posts = t.posts.join(candidates.select("post_id").distinct(), "post_id", "left_semi")
     authors = posts.select(F.col("user_id").alias("followee_id")).distinct()
     author_followers = ft.follower_counts(t.follows.join(authors, "followee_id", "left_semi"))
@@ -139,3 +154,15 @@ def run_build_feed(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_
 def run_build_feed_fallback(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The feed on the fallback paths: cached features and the heuristic scorer."""
     return build_feed(Tables(spark, root), as_of, feature_mode="cache", scorer="heuristic")
+
+
+def run_feed_with_celebrity_pull(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                                 cfg: FeedConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The feed with celebrities' newest posts, real post age, measured engagement rates and media addresses."""
+    t = Tables(spark, root)
+    rates = mt.engagement_rates(t.impressions, t.posts, t.likes)
+    rates = rates.select(F.col("author_id").alias("user_id"), F.col("rate").alias("avg_engagement_rate"))
+    page = build_feed(t, as_of, cfg, cold_start=False, engagement=rates)
+    media_url = F.concat(F.lit(cfg.media_base_url), "media_key").alias("media_url")
+    return page.select("viewer_id", "position", "post_id", "author_id", "username", "display_name", "content", media_url,
+                       "media_type", "like_count", "created_at", "source", "rank_score")

@@ -1,10 +1,14 @@
 """Laws of the flagship feed in all feature and scorer modes."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import Window, functions as F
 
-from feedloom.config import DEFAULT_AS_OF
+from feedloom.config import DEFAULT_AS_OF, DEFAULT_CONFIG
+from feedloom.operators.mailbox import celebrity_authors
 from feedloom.plans.flagship import FEED_COLUMNS, build_feed
+from feedloom.sources import schemas
 from feedloom.sources.tables import Tables
 from tests.helpers import odd_dir, scale_dir
 
@@ -65,3 +69,34 @@ def test_similarities_from_search_equal_vector_joins(spark):
     j = a.join(b, ["viewer_id", "position"], "full").cache()
     assert j.where("post_id IS NULL OR other IS NULL OR post_id <> other_post").count() == 0
     assert j.where(F.abs(F.col("rank_score") - F.col("other")) > 1e-4).count() == 0
+
+
+def test_followers_see_celebrity_posts(spark):
+    """With a low cap many authors are celebrities, whose posts only the pull can bring as social candidates."""
+    t = Tables(spark, scale_dir("sf0.01"))
+    cfg = DEFAULT_CONFIG.with_(celebrity_cap=20)
+    famous = celebrity_authors(t.follows, 20).select("author_id")
+    social = lambda pull: build_feed(t, DEFAULT_AS_OF, cfg, pull_celebrities=pull).where("source = 'social'").join(
+        famous, "author_id", "left_semi")
+    assert social(False).isEmpty()
+    assert not social(True).isEmpty()
+
+
+def test_newer_of_two_equal_posts_ranks_first(spark, tmp_path):
+    """Made-up tables: one author, two posts that differ only in their age."""
+    hours = lambda n: DEFAULT_AS_OF - timedelta(hours=n)
+    rows = {
+        "users": [("v", "v", "v", hours(99)), ("a", "a", "a", hours(99))],
+        "follows": [("v", "a", hours(90))],
+        "posts": [("new", "a", "x", None, None, 0, hours(1)), ("old", "a", "x", None, None, 0, hours(20))],
+        "feed_requests": [(1, "v", hours(0), 0.1, 0.1, "store", "pclick")],
+        "likes": [], "impressions": [], "post_vectors": [], "interest_vectors": [],
+    }
+    for name, made in rows.items():
+        spark.createDataFrame(made, schemas.TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    t = Tables(spark, str(tmp_path))
+    page = {r.post_id: r for r in build_feed(t, DEFAULT_AS_OF).collect()}
+    assert (page["new"].position, page["old"].position) == (1, 2)
+    assert page["new"].rank_score > page["old"].rank_score
+    flat = {r.rank_score for r in build_feed(t, DEFAULT_AS_OF, use_post_age=False).collect()}
+    assert len(flat) == 1

@@ -112,3 +112,23 @@ def test_cold_start_draws_stay_below_one(spark):
     v = df.select(F.explode(seeded_uniform_vector("user_id", "seed", 384)).alias("x"))
     row = v.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     assert row.n == 300 * 384 and row.lo >= -1.0 and row.hi < 1.0
+
+
+@pytest.mark.parametrize("tables, cells", [("sf0.01", None), ("sf0.01", 12), ("odd", 12)])
+def test_index_search_finds_nearly_all(spark, tables, cells):
+    from feedloom.operators import vectors as vx
+    from feedloom.plans.retrieval import discovery_inputs
+    from feedloom.session import new_work_dir
+    from feedloom.sources.tables import Tables
+
+    t = Tables(spark, odd_dir() if tables == "odd" else scale_dir(tables))
+    viewers, posts = discovery_inputs(t.interest_vectors, t.post_vectors)
+    exact = vx.exact_top_k(viewers, posts, 100).cache()
+    index = vx.build_index(posts, new_work_dir(spark, "test-index"), n_cells=cells, post_block_rows=40)
+    found = vx.search_index(viewers, index, 100, viewer_block_rows=30).cache()
+    both = found.join(exact.withColumnRenamed("similarity", "true"), ["viewer_id", "post_id"])
+    assert both.count() >= 0.9 * exact.count()
+    assert both.where(F.abs(F.col("similarity") - F.col("true")) > 1e-6).isEmpty()
+    assert found.where("author_id = viewer_id").isEmpty()
+    rows = lambda df: {r.viewer_id: r["count"] for r in df.groupBy("viewer_id").count().collect()}
+    assert rows(found) == rows(exact)
