@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, types as T
 
 from feedloom.llm import blocks
@@ -153,7 +154,13 @@ def earliest(sent: np.ndarray, begin: np.ndarray, length: np.ndarray, low: np.nd
 
 
 def packed(values: np.ndarray) -> bytes:
-    return values.astype(np.int64).tobytes()
+    """An array made small for the way between tasks."""
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """The values of all packed arrays in a column."""
+    return np.frombuffer(b"".join(map(zstandard.decompress, column.to_pylist())), kind)
 
 
 def without_earlier(docs: DataFrame, size: int = 50) -> DataFrame:
@@ -194,7 +201,7 @@ def without_earlier(docs: DataFrame, size: int = 50) -> DataFrame:
                 start, length = found.start[found.example[mine]], found.n[found.example[mine]]
                 anchors = (found.anchor[found.example[mine]] >> np.uint64(32)).astype(np.uint32).tobytes()
                 rows.append((int(part[group[0]]), block, packed(mine), anchors, packed(low[mine]), packed(high[mine]), packed(length),
-                             texts.bytes[ranges(start, length + size - 1)].tobytes()))
+                             packed(texts.bytes[ranges(start, length + size - 1)])))
         kinds = [pa.int64()] * 2 + [pa.binary()] * 6
         columns = zip(*rows) if rows else [[]] * 8
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -205,10 +212,9 @@ def without_earlier(docs: DataFrame, size: int = 50) -> DataFrame:
 
         Pieces are sorted some at a time, those of one anchor together, which bounds the arrays.
         """
-        number, low, high, length = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64)
-                                     for name in ("number", "first_id", "last_id", "length"))
+        number, low, high, length = (unpacked(table[name]) for name in ("number", "first_id", "last_id", "length"))
         anchor = np.frombuffer(b"".join(table["anchor"].to_pylist()), np.uint32)
-        text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
+        text = unpacked(table["text"], np.uint8)
         starts = np.cumsum(length + size - 1) - length - size + 1
         turn = blocks.mix(anchor.astype(np.uint64)) % np.uint64(len(text) // SORTED_BYTES + 1)
         order = np.argsort(turn, kind="stable")
@@ -216,7 +222,7 @@ def without_earlier(docs: DataFrame, size: int = 50) -> DataFrame:
         found = [(mine[piece], *runs) for mine in some
                  for piece, *runs in [earliest(text, starts[mine], length[mine], low[mine], high[mine], size)]]
         piece, start, runs, first = (np.concatenate(column) for column in zip(*found))
-        of = np.repeat(np.arange(table.num_rows), [len(x) // 8 for x in table["number"].to_pylist()])[piece]
+        of = np.repeat(np.arange(table.num_rows), [len(x) // 4 for x in table["anchor"].to_pylist()])[piece]
         order = np.argsort(of, kind="stable")
         cuts = np.searchsorted(of[order], np.arange(table.num_rows + 1))
         columns = [column[order] for column in (number[piece], start, runs, first)]
@@ -228,8 +234,7 @@ def without_earlier(docs: DataFrame, size: int = 50) -> DataFrame:
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         texts = Texts(table)
         found = pieces(texts, size)
-        number, start, length, first = (np.frombuffer(b"".join(told[name].to_pylist()), np.int64)
-                                        for name in ("number", "start", "length", "first_id"))
+        number, start, length, first = (unpacked(told[name]) for name in ("number", "start", "length", "first_id"))
         order = np.argsort(number, kind="stable")
         low, high = (np.searchsorted(number[order], found.distinct, side) for side in ("left", "right"))
         run, place = order[ranges(low, high - low)], np.repeat(np.arange(len(low)), high - low)
