@@ -10,6 +10,7 @@ order of all blocks, so shards are disjoint.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from feedloom.llm.storage import prepared, stored
 from feedloom.llm.words import n_words
 
 MOST_REPEATS = 3
+SLACK = 0.001
 SEED = 11
 
 
@@ -80,42 +82,60 @@ def planned(docs: DataFrame, seed: int = SEED, block_docs: int = 64) -> DataFram
             .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("n_blocks"))).drop("of", "n_blocks"))
 
 
-def mixed(plan: DataFrame, n_shards: int = 64, seed: int = SEED) -> DataFrame:
-    """The mix of ``planned`` documents: one row per use of one, with its copy, shard and position.
+def filled(plan: DataFrame, seed: int) -> DataFrame:
+    """The documents that fill what whole passes leave of each source's target.
 
-    A source's documents are used as often as its target holds its size; for the rest, blocks are
-    taken in random order, and of the last block the documents that still fit. So a source
-    misses its target by less than one of that block's documents, and no document is used more
-    than three times. Documents without words are used in whole passes only. Repeated rows
-    are used alike. Reruns give the same mix.
+    Blocks are taken in random order, and of the one in which the target falls the documents that
+    still fit. A long document can leave much room there. Later blocks fill it in the same way, with
+    documents that fit, until less than ``SLACK`` of the target is missing or nothing fits.
     """
-    hashed = lambda *columns: F.xxhash64(*columns, F.lit(seed))
-    # The part beyond whole passes: blocks in random order up to the target, the last one in part.
-    order = Window.partitionBy("source_no").orderBy(hashed("source_no", "block"), "block")
-    blocks = (plan.groupBy("source_no", "block")
-              .agg(F.sum("size").alias("block_size"), F.first("target").alias("target"), F.first("passes").alias("passes"),
-                   F.first("source_size").alias("source_size"))
-              .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
-              .withColumn("end", F.sum("block_size").over(order))
-              .withColumn("room", F.col("rest") - F.col("end") + F.col("block_size"))
-              .withColumn("number", F.row_number().over(order) - 1).where("room > 0")
-              .select("source_no", "block", "number", "room", (F.col("room") >= F.col("block_size")).alias("whole")))
-    blocks = stored(blocks, "blocks")
+    spark, columns = plan.sparkSession, ["doc_id", "source", "size", "source_no", "block", "passes"]
+    placed = plan.where("size > 0").withColumn("place", F.xxhash64("source_no", "block", F.lit(seed)))
+    order = Window.partitionBy("source_no").orderBy("place", "block")
 
     def fitting(rows: pd.DataFrame) -> pd.DataFrame:
         """Documents of a source's last block, in random order, as long as they fit."""
         room, taken = rows["room"].iloc[0], []
-        for at, words in enumerate(rows.sort_values(["rank", "doc_id"])["size"]):
+        for rank, words in rows.groupby("rank")["size"].sum().items():
             if words <= room:
-                taken.append(at)
+                taken.append(rank)
                 room -= words
-        return rows.sort_values(["rank", "doc_id"]).iloc[taken]
+        return rows[rows["rank"].isin(taken)]
+
+    sources = plan.select("source_no", "target", F.expr("target - passes * source_size").alias("rest")).distinct().collect()
+    slack = {row.source_no: SLACK * row.target for row in sources}
+    rooms, whole, parts = [(row.source_no, row.rest, None) for row in sources if row.rest > 0], [], []
+    while rooms:
+        now = spark.createDataFrame(rooms, "source_no int, most double, after long")
+        left = placed.join(F.broadcast(now), "source_no").where("size <= most AND (after IS NULL OR place > after)")
+        blocks = (left.groupBy("source_no", "block", "place").agg(F.sum("size").alias("block_size"), F.first("most").alias("most"))
+                  .withColumn("room", F.col("most") - F.sum("block_size").over(order) + F.col("block_size")).where("room > 0")
+                  .select("source_no", "block", "place", "most", "room", (F.col("room") >= F.col("block_size")).alias("whole")))
+        blocks = stored(blocks, "blocks")
+        whole.append(blocks.where("whole").select("source_no", "block", "most"))
+        last = blocks.where("NOT whole").select("source_no", "block", "most", "room")
+        cut = (plan.where("size > 0").join(F.broadcast(last), ["source_no", "block"]).where("size <= most")
+               .select(*columns, "room", F.xxhash64("doc_id", "block", F.lit(seed)).alias("rank")))
+        parts.append(stored(cut.groupBy("source_no").applyInPandas(fitting, cut.schema).select(*columns), "last-blocks"))
+        taken = dict(parts[-1].groupBy("source_no").agg(F.sum("size")).collect())
+        ends = [(row.source_no, row.room - taken.get(row.source_no, 0), row.place) for row in blocks.where("NOT whole").collect()]
+        rooms = [end for end in ends if end[1] >= max(1, slack[end[0]])]
+    found = plan.limit(0).select(*columns)
+    if whole:
+        found = plan.where("size > 0").join(reduce(DataFrame.unionByName, whole), ["source_no", "block"]).where("size <= most").select(*columns)
+    return reduce(DataFrame.unionByName, parts, found)
 
-    joined = plan.join(blocks, ["source_no", "block"])
+
+def mixed(plan: DataFrame, n_shards: int = 64, seed: int = SEED) -> DataFrame:
+    """The mix of ``planned`` documents: one row per use of one, with its copy, shard and position.
+
+    A source's documents are used as often as its target holds its size, and some of them once more
+    to fill the rest. So a source misses its target by less than a thousandth, or by less than any
+    document it could still use, and no document is used more than three times. Documents without
+    words are used in whole passes only. Repeated rows are used alike. Reruns give the same mix.
+    """
     columns = ["doc_id", "source", "size", "source_no", "block", "passes"]
-    cut = joined.where("NOT whole").withColumn("rank", hashed("doc_id", "block")).select(*columns, "room", "rank")
-    last = cut.groupBy("source_no").applyInPandas(fitting, cut.schema).select(*columns)
-    extra = joined.where("whole").select(*columns).unionByName(last).withColumn("copy", F.col("passes"))
+    extra = filled(plan, seed).withColumn("copy", F.col("passes"))
     whole = plan.select(*columns, F.explode(F.sequence(F.lit(0), F.col("passes") - 1)).alias("copy")).where("passes > 0")
     uses = whole.where("copy >= 0").unionByName(extra)
     return dealt(uses, n_shards, seed).drop("source_no", "block", "passes")

@@ -158,6 +158,19 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.targets({"a": 10, "b": 90}, {"a": 3, "b": 1}) == {"a": 30.0, "b": 70.0}
 
 
+def test_mix_fills_the_room_that_a_long_document_leaves(spark):
+    # Made-up texts: in each of 48 sources one document makes up a tenth of the words.
+    rows = [(i, "w " * (20 + i * 7 % 41), "en", f"s{i % 48:02}", 1, "") for i in range(48 * 600)]
+    rows += [(10**6 + i, "w " * 2700, "en", f"s{i:02}", 1, "") for i in range(48)]
+    plan = mixing.planned(spark.createDataFrame(rows, DOCS))
+    mix = mixing.mixed(plan, 8)
+    taken = dict(mix.groupBy("source").sum("size").collect())
+    target = dict(plan.select("source", "target").distinct().collect())
+    assert max(abs(taken[source] / target[source] - 1) for source in target) < 0.004
+    used = mixing.usage(plan, mix).toPandas()
+    assert (used.taken <= 3 * used["size"]).all()
+
+
 def test_rules_and_classifier_tell_junk_from_text(spark):
     draw = random.Random(5)
     good = lambda: " ".join(f"w{draw.randrange(3000)}" for _ in range(120))
