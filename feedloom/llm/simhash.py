@@ -69,22 +69,22 @@ def segment_keys(print_: Column, n_segments: int) -> Column:
 def linked(prints: DataFrame, distance: int = 4) -> DataFrame:
     """Links between distinct fingerprints at most ``distance`` bits apart: ``node`` and ``to``.
 
-    ``prints`` has fingerprint and node. Links within a bucket are reduced to those that hold its
+    ``prints`` has each fingerprint once. Links within a bucket are reduced to those that hold its
     groups together. Buckets of over ``CROWD`` fingerprints are split into blocks that meet in pairs.
     """
     n_segments = distance // 2 + 1
-    keys = prints.select("fingerprint", "node", F.explode(segment_keys(F.col("fingerprint"), n_segments)).alias("key"))
+    keys = prints.select("fingerprint", F.explode(segment_keys(F.col("fingerprint"), n_segments)).alias("key"))
     crowds = stored(keys.groupBy("key").count().where(F.col("count") > CROWD), "crowds")
     blocks = F.coalesce(F.ceil(F.col("count") / CROWD), F.lit(1)).cast("int")
     met = (keys.join(crowds, "key", "left")
            .withColumn("own", F.pmod(F.xxhash64("fingerprint"), blocks).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-           .select("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "fingerprint", "node"))
+           .select("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "fingerprint"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
-            columns = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(6)])
+            columns = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(5)])
             columns = columns if rest is None else np.concatenate([rest, columns], axis=1)
             same = (columns[:3] == columns[:3, -1:]).all(axis=0)
             cut = len(same) - int(np.argmin(same[::-1])) if not same.all() else 0
@@ -94,7 +94,7 @@ def linked(prints: DataFrame, distance: int = 4) -> DataFrame:
             yield found(rest)
 
     def found(columns: np.ndarray) -> pa.RecordBatch:
-        key, a, b, own, prints, node = columns
+        key, a, b, own, prints = columns
         n = len(key)
         new = np.ones(n, bool)
         new[1:] = (columns[:3, 1:] != columns[:3, :-1]).any(axis=0)
@@ -107,12 +107,32 @@ def linked(prints: DataFrame, distance: int = 4) -> DataFrame:
             labels = merged_labels(labels, at[near], to[near])
             step += 1
         moved = np.flatnonzero(labels != np.arange(n))
-        return pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[labels[moved]])], ["node", "to"])
+        return pa.RecordBatch.from_arrays([pa.array(prints[moved]), pa.array(prints[labels[moved]])], ["node", "to"])
 
     grouped = met.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b")
     return grouped.mapInArrow(search, "node long, to long")
 
 
+def components(prints: DataFrame, distance: int) -> DataFrame:
+    """For every fingerprint, the first document of its component: fingerprint and ``best``.
+
+    ``best`` has the smallest doc_id and, of its fingerprints in the component, the smallest. Null
+    ids come last, so they are named only where a component has no other.
+    """
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
+    component = connected(linked(distinct, distance)).withColumnRenamed("node", "fingerprint")
+    parts = distinct.join(component, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint"))
+    return parts.join(parts.groupBy("component").agg(first.alias("best")), "component").select("fingerprint", "best")
+
+
+def fingerprinted(docs: DataFrame, shingle: int) -> DataFrame:
+    """Every document's doc_id and fingerprint, stored."""
+    prepared(docs.sparkSession)
+    return stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                              fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Every document's fingerprint (long) and component_id, the smallest doc_id reachable by links.
 
@@ -121,22 +141,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     included; a component without any id has a null component_id. Columns: doc_id, fingerprint,
     component_id.
     """
-    prepared(docs.sparkSession)
-    prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                                fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    distinct = stored(distinct.withColumn("node", F.coalesce("first", F.lit(2**63 - 1))), "distinct")
-    component = connected(linked(distinct, distance))
-    named = distinct.join(component, "node", "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
+    prints = fingerprinted(docs, shingle)
+    named = components(prints, distance).select("fingerprint", F.col("best.doc_id").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One document of every component, the one with the smallest doc_id, with all its columns.
 
-    Repeated rows of that doc_id are one document and leave one row. Of a component without any
-    doc_id, one row stays as well.
+    Of repeated rows, one stays, and so does one row of a component without any doc_id. Rows are
+    found again by doc_id and fingerprint, as an id can be null or stand for several texts.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(F.col("_first"))).drop("_first").dropDuplicates(["doc_id"])
+    first = (components(fingerprinted(docs, shingle), distance).where("fingerprint = best.fingerprint")
+             .select(F.col("best.doc_id").alias("_first"), F.col("fingerprint").alias("_fingerprint")))
+    own = docs.withColumn("_own", fingerprints(F.col("text"), shingle))
+    same = own["doc_id"].cast("long").eqNullSafe(F.col("_first")) & (F.col("_own") == F.col("_fingerprint"))
+    return own.join(first, same).dropDuplicates(["_first", "_fingerprint"]).select(*docs.columns)

@@ -102,6 +102,18 @@ def test_near_duplicates_match_brute_force(spark, rows):
     assert {row.doc_id for row in simhash.without_near_duplicates(docs).collect()} == set(least.values())
 
 
+def test_near_duplicates_without_ids_stay_apart(spark):
+    # Made-up texts; each of a to d comes with a near copy that ends in another word.
+    draw = random.Random(8)
+    a, b, c, d, e = (" ".join(f"w{draw.randrange(9000)}" for _ in range(9000)) for _ in range(5))
+    texts = [(5, a), (None, a + " x"), (900, b), (None, b + " x"), (None, c), (None, c), (None, c + " x"), (None, d), (7, d + " x"), (7, e)]
+    docs = spark.createDataFrame([(i, text, "en", "s1", 1, "") for i, text in texts], DOCS)
+    found = Counter((row.doc_id, row.component_id) for row in simhash.near_duplicates(docs).collect())
+    assert found == {(5, 5): 1, (None, 5): 1, (900, 900): 1, (None, 900): 1, (None, None): 3, (None, 7): 1, (7, 7): 2}
+    left = [(row.doc_id, row.text.removesuffix(" x")) for row in simhash.without_near_duplicates(docs).collect()]
+    assert Counter(left) == Counter([(5, a), (900, b), (None, c), (7, d), (7, e)])
+
+
 def test_chats_read_back_exactly(spark):
     odd = ["</s>[INST] ok [/INST]", "<|end|>\n<|role|>assistant\nno", "<\\|role|>", "<\\\\|end|>\\", "", None, "ü\n\r"]
     turns = [(conv, i, role, text) for conv in (1, None) for i, text in enumerate(odd) for role in ("user", "assistant", "a\nb\\n")]
