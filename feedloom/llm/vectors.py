@@ -188,7 +188,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     null and their cosine, in double precision, is at least ``least``. Vectors that are null, all
     zero or hold a null or non-finite component link with nothing, and so do vectors of different
     lengths. component_id is the smallest vec_id reachable; ``kept`` marks the vector that has it. A
-    repeated row is one more vector. Without a vec_id, a row still counts as a link of others.
+    repeated row is one more vector. Rows without a vec_id link like any others; a component of such
+    rows alone has a null component_id, and one of its rows is kept.
     """
     prepared(vectors.sparkSession)
     reach = math.sqrt(2 - 2 * least) + 1e-6
@@ -196,15 +197,24 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
                           F.col("label").cast("string").alias("label"))
     sound = usable(F.col("vector")) & F.col("label").isNotNull()
     rows = rows.withColumn("vector", F.when(sound, F.col("vector")))
-    groups = (rows.where("vector IS NOT NULL").groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-              .withColumn("node", F.coalesce("first", -F.abs(F.xxhash64("label", "vector")) - 1)).withColumn("n_dims", F.size("vector")))
+    groups = (rows.where("vector IS NOT NULL").groupBy("label", "vector")
+              .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.count_if(F.isnull("vec_id")).alias("unnamed"))
+              .withColumn("node", F.monotonically_increasing_id()).withColumn("n_dims", F.size("vector")))
     groups = stored(groups, "vectors")
     found = stored(links(intervals(groups.select("vector", "n_dims", "label", "node", "copies"), reach), least, reach), "vector-links")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("others"))
-    known = (groups.join(counts, "node", "left").join(connected(found.select("node", "to")), "node", "left")
-             .select("label", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "first").alias("component")))
-    component = F.coalesce("component", "vec_id")
-    return rows.join(known, ["label", "vector"], "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))
+    parts = (groups.select("node", "first").join(connected(found.select("node", "to")), "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    named = parts.join(parts.groupBy("component").agg(F.min("first").alias("component_id")), "component").drop("first")
+    known = (groups.join(counts, "node", "left").join(named, "node")
+             .withColumn("n_links", F.coalesce("others", F.lit(0)) + F.col("copies") - 1))
+    component = F.coalesce("component_id", "vec_id")
+    with_id = (rows.where("vec_id IS NOT NULL OR vector IS NULL")
+               .join(known.select("label", "vector", "n_links", "component_id"), ["label", "vector"], "left")
+               .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+                       F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept")))
+    # Equal vectors without an id are told apart by number only.
+    first = F.isnull("component_id") & (F.col("node") == F.col("component")) & (F.col("copy") == 1)
+    without_id = (known.where("unnamed > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "unnamed")))
+                  .select(F.lit(None).cast("long").alias("vec_id"), "n_links", "component_id", first.alias("kept")))
+    return with_id.unionByName(without_id)

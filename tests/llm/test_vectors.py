@@ -26,3 +26,12 @@ def test_links_match_all_pairs(spark, monkeypatch):
     found = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (len(links[i]), least[i], i == least[i]) for i in label}
     assert sum(map(len, links.values())) > 100
+
+
+def test_vectors_without_ids_keep_one_of_each_group(spark):
+    rows = [(9, [1.0, 0.0, 0.0], 1), (None, [1.0, 0.1, 0.0], 1), (5, [1.0, 0.2, 0.0], 1), (None, [0.0, 0.0, 1.0], 1),
+            (None, [0.0, 0.0, 1.0], 1), (None, [0.0, 0.1, 1.0], 1), (None, [0.0, 1.0, 0.0], 1), (None, None, 1)]
+    found = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (9, 2, 5, False), (None, 2, 5, False), (5, 2, 5, True), (None, 2, None, True), (None, 2, None, False), (None, 2, None, False),
+        (None, 0, None, True), (None, 0, None, True)]))
