@@ -33,6 +33,7 @@ class WordTokenizer(dict):
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([END_ID], self.type).tobytes()
         self.most_words = most_words
+        self.added = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts_marks = all(self.ids(f"Ab{mark}") == self.ids("ab") + self.ids(mark) for mark in ".,")
 
     def ids(self, text: str) -> list[int]:
@@ -40,8 +41,11 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         # A vocabulary that ignores case and parts letters from full stops and commas needs fewer words.
-        small = word.lower() if self.parts_marks else word
-        if self.parts_marks and small[-1:] in b".," and small[-2:-1].isalpha():
+        # Its added tokens are matched by exact case, so words like them are encoded as they stand.
+        small = word.lower()
+        eased = self.parts_marks and not any(token in small for token in self.added)
+        small = small if eased else word
+        if eased and small[-1:] in b".," and small[-2:-1].isalpha():
             packed = self[small[:-1]] + self[small[-1:]]
         elif small != word:
             packed = self[small]

@@ -130,6 +130,7 @@ def test_chats_read_back_exactly(spark):
 def test_words_have_the_ids_of_whole_texts(rows):
     whole, words = Tokenizer.from_file(VOCABULARY), WordTokenizer(VOCABULARY, most_words=50)
     texts = [row[1] or "" for row in rows] + ["It's, they'll. É.,x <|endoftext|>. A,b ΣΑΣ, 3,5.", "é,  x"]
+    texts.append("<|ENDOFTEXT|> <|EndOfText|>, a<|StartOfText|>B. <|startoftext|>A,")
     for text in texts:
         assert np.frombuffer(words.encode(text), words.type).tolist() == whole.encode(text, add_special_tokens=False).ids + [2]
 
