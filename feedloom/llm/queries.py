@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedloom.llm import mixing, packing, passages, quality, rules, simhash, suffixes, token_files, vectors
+from feedloom.llm import mixing, packing, passages, quality, rules, search, simhash, suffixes, token_files, vectors
 from feedloom.llm.storage import prepared
 from feedloom.llm.words import SPACE
 from feedloom.session import new_work_dir
@@ -81,3 +81,8 @@ def run_token_files(spark: SparkSession, root: str) -> DataFrame:
     folder = new_work_dir(spark, "token-files")
     parts = token_files.write_token_files(table(spark, root, "documents"), folder, tokenizer_path())
     return token_files.read_token_files(spark, folder, parts)
+
+
+def run_ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return search.ranked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
