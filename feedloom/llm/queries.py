@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedloom.llm import mixing, packing, passages, quality, rules, search, simhash, suffixes, token_files, vectors
+from feedloom.llm import mixing, packing, passages, quality, rules, search, sharding, simhash, suffixes, token_files, vectors
 from feedloom.llm.storage import prepared
 from feedloom.llm.words import SPACE
 from feedloom.session import new_work_dir
@@ -86,3 +86,11 @@ def run_token_files(spark: SparkSession, root: str) -> DataFrame:
 def run_ranked_search(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that share most with each benchmark item."""
     return search.ranked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def run_even_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Deal all documents to 40 shards of near equal bytes, and read their places back from the files."""
+    shards = sharding.evenly_sharded(table(spark, root, "documents"), new_work_dir(spark, "shards"), 40)
+    digest = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32")
+    return sharding.placed_documents(shards, "doc_id", sharding.document_bytes().alias("size"), digest).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
