@@ -12,6 +12,7 @@ from feedloom.config import DEFAULT_CONFIG
 from feedloom.operators.history import counts_before
 
 CHANGES = "author_id string, viewer_id string, changed_at timestamp, seq long, follows boolean"
+CHANGE_COLUMNS = ["author_id", "viewer_id", "changed_at", "seq", "follows"]
 
 
 def stored_follows(follows: DataFrame) -> DataFrame:

@@ -9,47 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from feedloom.config import DEFAULT_CONFIG
 from feedloom.operators import follow_history as fh
 from feedloom.operators import ingest as ig
+from feedloom.sources.change_log import ChangeLog
 from feedloom.streaming.jobs import _batch_path, new_messages
 
-# The log is cut by author, so that a batch reads the graph of those who post in it. Every so many batches it is
-# written anew as a whole, which bounds the files a batch has to open.
-SLICES = 64
-BATCHES_PER_BASE = 50
 
-
-def log_path(log: str, kind: str, batch_id: int) -> str:
-    return f"{log}/kind={kind}/batch={batch_id:010d}"
-
-
-def author_slice(author: str = "author_id"):
-    return F.pmod(F.xxhash64(author), F.lit(SLICES)).cast("int")
-
-
-def write_changes(changes: DataFrame, path: str) -> None:
-    sliced = changes.withColumn("slice", author_slice()).hint("rebalance", "slice")
-    sliced.write.mode("overwrite").partitionBy("slice").parquet(path)
-
-
-def known_changes(spark: SparkSession, log: str, batch_id: int) -> DataFrame:
-    """All follow changes that landed up to a batch, with their ``slice``."""
-    base = batch_id - batch_id % BATCHES_PER_BASE
-    paths = [log_path(log, "base", base)] if base else [log_path(log, "new", 0)]
-    paths += [log_path(log, "new", batch) for batch in range(base + 1, batch_id + 1)]
-    return spark.read.schema(f"{fh.CHANGES}, slice int").option("basePath", log).parquet(*paths)
-
-
-def add_changes(changes: DataFrame, log: str, batch_id: int) -> None:
-    """Log a batch's follow changes, and from time to time all changes so far."""
-    write_changes(changes, log_path(log, "new", batch_id))
-    if batch_id and batch_id % BATCHES_PER_BASE == 0:
-        columns = [field.split()[0] for field in fh.CHANGES.split(", ")]
-        before = known_changes(changes.sparkSession, log, batch_id - 1).select(*columns)
-        write_changes(before.unionByName(changes.select(*columns)).distinct(), log_path(log, "base", batch_id))
+def follow_log(folder: str) -> ChangeLog:
+    """All follow changes that landed, cut by author, so that a batch reads the graph of those who post in it."""
+    return ChangeLog(folder, fh.CHANGES, "author_id", lambda rows: rows.select(*fh.CHANGE_COLUMNS).distinct())
 
 
 def start_live_fan_out(events: DataFrame, follows: DataFrame, actions: DataFrame, users: Callable[[], DataFrame], out: str,
@@ -65,15 +36,16 @@ def start_live_fan_out(events: DataFrame, follows: DataFrame, actions: DataFrame
     for changes in (fh.stored_follows(follows), fh.called_changes(actions)):
         landed = landed.unionByName(changes.select(F.struct("*").alias("change")), allowMissingColumns=True)
 
+    log = follow_log(f"{out}/graph")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         changes = batch.where("change IS NOT NULL").select("change.*")
-        add_changes(fh.between_known_users(changes, users()), f"{out}/graph", batch_id)
+        log.add(fh.between_known_users(changes, users()), batch_id)
         messages = new_messages(batch.where("message IS NOT NULL").select("message.*"), f"{out}/offsets", batch_id)
         ig.dead_letters(messages).write.mode("overwrite").parquet(_batch_path(f"{out}/dead_letters", batch_id))
         valid = ig.valid_events(messages)
-        slices = [row[0] for row in valid.select(author_slice("user_id")).distinct().collect()]
-        graph = known_changes(spark, f"{out}/graph", batch_id).where(F.col("slice").isin(slices))
+        slices = [row[0] for row in valid.select(log.slice_of("user_id")).distinct().collect()]
+        graph = log.read(batch.sparkSession, batch_id).where(F.col("slice").isin(slices))
         fh.deliver_to_followers(valid, graph, cap).write.mode("overwrite").parquet(_batch_path(f"{out}/deliveries", batch_id))
         messages.unpersist()
 

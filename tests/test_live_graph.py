@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -23,7 +24,8 @@ def at(minute: int) -> datetime:
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_live_fan_out_matches_sql_across_a_stop(spark, monkeypatch, tables):
-    monkeypatch.setattr(live_graph, "BATCHES_PER_BASE", 2)
+    log = live_graph.follow_log
+    monkeypatch.setattr(live_graph, "follow_log", lambda folder: replace(log(folder), batches_per_base=2))
     root = odd_dir() if tables == "odd" else scale_dir(tables)
     others = ("users", "follows", "action_requests")
     got = drained_with_a_stop(spark, streams.run_stream_fan_out_live_graph, "post_events", 4, root, others)
