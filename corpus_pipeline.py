@@ -35,7 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids cut into sequences of 4096, one row per piece of a document."""
-    return packing.packed_pieces(docs, tokenizer_path())
+    # Workers keep their words after this stage, beside what other stages need.
+    return packing.packed_pieces(docs, tokenizer_path(), most_words=200_000)
 
 
 STAGES = [

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from feedloom.llm.tokens import id_type, token_table
+from feedloom.llm.tokens import MOST_WORDS, id_type, token_table
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
@@ -26,14 +26,15 @@ def with_bases(tokens: DataFrame) -> DataFrame:
     return tokens.join(F.broadcast(bases), "part")
 
 
-def packed_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, most_words: int = MOST_WORDS) -> DataFrame:
     """Cut the documents' tokens into sequences of ``length``; one row per piece of a document.
 
     Columns: doc_id; start, the document's tokens before the piece; length; doc_tokens, with the
     end id; sequence_id and offset, the piece's place; ids, little-endian unsigned 32-bit integers.
     Only the last sequence can be shorter than ``length``. A document that crosses a cut has a
     piece on each side. A null or empty text is one end id. Repeated rows are packed each. Empty
-    tables give no rows. Other columns of ``docs`` are ignored.
+    tables give no rows. Other columns of ``docs`` are ignored. ``most_words`` bounds the memory that Python
+    workers keep (see ``WordTokenizer``).
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +50,7 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096) -> D
             columns = zip(*rows) if rows else [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    tokens = with_bases(token_table(docs, tokenizer_path))
+    tokens = with_bases(token_table(docs, tokenizer_path, most_words))
     return tokens.select("base", "start", "n_tokens", "doc_id", "ids").mapInArrow(cut, PIECES)
 
 

@@ -15,6 +15,9 @@ from feedloom.llm.storage import prepared, stored
 
 END_ID = 2
 
+# Words that a Python worker remembers, at about 130 bytes each.
+MOST_WORDS = 1_000_000
+
 
 class WordTokenizer(dict):
     """Encodes texts word by word and remembers the ids of words it has seen.
@@ -24,7 +27,7 @@ class WordTokenizer(dict):
     memory of remembered words: when it is passed, the memory starts anew.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = MOST_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -62,12 +65,12 @@ class WordTokenizer(dict):
 
 
 @lru_cache(1)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, most_words: int = MOST_WORDS) -> WordTokenizer:
     """The process's tokenizer, whose memory serves all tasks that a Python worker runs."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, most_words)
 
 
-def token_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def token_table(docs: DataFrame, tokenizer_path: str, most_words: int = MOST_WORDS) -> DataFrame:
     """Encode every document once and store the ids: part, start (within the part), doc_id, ids.
 
     A part is what one task read. Starts count tokens from the part's first one, so a part's
@@ -76,7 +79,7 @@ def token_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     prepared(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, start = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, part, start = word_tokenizer(tokenizer_path, most_words), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [tokenizer.encode(text.as_py()) for text in batch.column("text")]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // tokenizer.type.itemsize
