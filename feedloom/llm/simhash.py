@@ -126,11 +126,11 @@ def components(prints: DataFrame, distance: int) -> DataFrame:
     return parts.join(parts.groupBy("component").agg(first.alias("best")), "component").select("fingerprint", "best")
 
 
-def fingerprinted(docs: DataFrame, shingle: int) -> DataFrame:
-    """Every document's doc_id and fingerprint, stored."""
+def fingerprinted(docs: DataFrame, shingle: int, *columns: Column) -> DataFrame:
+    """Every document's doc_id, fingerprint and ``columns``, stored."""
     prepared(docs.sparkSession)
     return stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                              fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+                              fingerprints(F.col("text"), shingle).alias("fingerprint"), *columns), "fingerprints")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -152,8 +152,8 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4
     Of repeated rows, one stays, and so does one row of a component without any doc_id. Rows are
     found again by doc_id and fingerprint, as an id can be null or stand for several texts.
     """
-    first = (components(fingerprinted(docs, shingle), distance).where("fingerprint = best.fingerprint")
-             .select(F.col("best.doc_id").alias("_first"), F.col("fingerprint").alias("_fingerprint")))
-    own = docs.withColumn("_own", fingerprints(F.col("text"), shingle))
-    same = own["doc_id"].cast("long").eqNullSafe(F.col("_first")) & (F.col("_own") == F.col("_fingerprint"))
-    return own.join(first, same).dropDuplicates(["_first", "_fingerprint"]).select(*docs.columns)
+    own = fingerprinted(docs, shingle, F.struct("*").alias("row"))
+    first = (components(own.select("doc_id", "fingerprint"), distance).where("fingerprint = best.fingerprint")
+             .select(F.col("best.doc_id").alias("first"), F.col("fingerprint").alias("chosen")))
+    same = own["doc_id"].eqNullSafe(F.col("first")) & (own["fingerprint"] == F.col("chosen"))
+    return own.join(first, same).dropDuplicates(["first", "chosen"]).select("row.*")
