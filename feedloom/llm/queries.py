@@ -53,7 +53,7 @@ def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Count the features that quality rules use, and say which documents stay."""
     verdict = [F.col(f"verdict.{name}") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                                      "base_failed", "kept")]
-    return rules.judged(table(spark, root, "documents")).select("doc_id", *verdict)
+    return rules.judged(table(spark, root, "documents"), ["doc_id"]).select("doc_id", *verdict)
 
 
 def run_packing(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Quality rules whose limits follow the texts of each language and source.
 
 Fixed cut-offs suit one kind of text and fail others. Here each (language, source) group gets its own
-limits from quantile sketches of its texts' measures. Sketches merge, so a group of any size is read
-in parallel and small groups borrow their language's sketch, then that of all texts.
+limits from quantile sketches of its texts' measures: a limit lies above the group's ordinary texts, which
+end where its upper quantiles jump. Sketches merge, so a group of any size is read in parallel.
 """
 
 from __future__ import annotations
@@ -12,14 +12,21 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from feedloom.llm.storage import prepared
+from feedloom.llm.storage import prepared, stored
 from feedloom.llm.words import structure
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 
-# Share of a text, and the least distance from a group's median at which a text can be an outlier.
-MEASURES = {"symbols": 0.15, "capitals": 0.15, "repeats": 0.45, "lines": 0.50}
-SPREADS = 6.0
+MEASURES = ("symbols", "capitals", "repeats", "lines")
+
+# Upper quantiles at which a group's measures are read, from the median to the greatest value.
+RANKS = [rank / 100 for rank in range(50, 101)]
+
+# A text is ordinary if it lies above others by at most JUMP times their distance from the median, or LEAST_JUMP.
+JUMP, LEAST_JUMP = 2.0, 0.05
+
+# Texts that a group needs for its own limits to weigh as much as those of its language.
+EVEN_WEIGHT = 100
 
 
 def counted(text: Column) -> Column:
@@ -40,12 +47,24 @@ def measures(counts: str) -> dict[str, Column]:
             "repeats": share("n_repeat_words", "n_words"), "lines": share("n_dup_lines", "n_words") * 10}
 
 
-def group_limits(measured: DataFrame, least_texts: int = 200) -> DataFrame:
+def limit(sketch: Column) -> Column:
+    """Where the ordinary values of a sketch end, going up from the median until a value jumps."""
+    values = F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, RANKS)))
+    room = lambda top: F.greatest(F.lit(LEAST_JUMP), JUMP * (top - values[0]))
+
+    def climb(state: Column, value: Column) -> Column:
+        near = state["near"] & (value - state["top"] <= room(state["top"]))
+        return F.struct(F.when(near, value).otherwise(state["top"]).alias("top"), near.alias("near"))
+
+    return F.aggregate(values, F.struct(values[0].alias("top"), F.lit(True).alias("near")), climb,
+                       lambda state: state["top"] + room(state["top"]))
+
+
+def group_limits(measured: DataFrame) -> DataFrame:
     """Upper limits of each measure for each (lang, source): one row per group.
 
-    A limit lies ``SPREADS`` times the distance between a low quantile and the median above the
-    median: the lower half of a group is sound even where much of it is junk. Groups of fewer than
-    ``least_texts`` texts use their language's sketch, or that of all texts.
+    The fewer texts a group has, the more its limits lean on those of its language, and these on
+    those of all texts.
     """
     sketches = [F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]
     merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
@@ -54,39 +73,38 @@ def group_limits(measured: DataFrame, least_texts: int = 200) -> DataFrame:
     everything = langs.agg(F.struct(*merged)).scalar()
     rows = groups.alias("g").join(langs.alias("l"), F.expr("g.lang <=> l.lang")).withColumn("t", everything)
 
-    def limit(name: str, floor: float) -> Column:
-        sketch = (F.when(F.col("g.n") >= least_texts, F.col(f"g.{name}"))
-                  .when(F.col("l.n") >= least_texts, F.col(f"l.{name}")).otherwise(F.col(f"t.{name}")))
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.1, 0.5))
-        return F.round(middle + F.greatest(F.lit(floor), SPREADS * (middle - low)), 2).alias(f"most_{name}")
+    def leaning(name: str) -> Column:
+        found = limit(F.col(f"t.{name}"))
+        for level in ("l", "g"):
+            n = F.col(f"{level}.n")
+            found = (n * limit(F.col(f"{level}.{name}")) + EVEN_WEIGHT * found) / (n + EVEN_WEIGHT)
+        return found.alias(f"most_{name}")
 
-    return rows.select("g.lang", "g.source", *[limit(name, floor) for name, floor in MEASURES.items()])
+    return rows.select("g.lang", "g.source", *map(leaning, MEASURES))
 
 
-def judged(docs: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add ``verdict`` to every document: its counts, ``base_failed`` and ``kept``.
 
     A text fails the base rules with fewer than 50 words or more than half of its words in repeated
     three-word windows. The rest are kept if no measure passes its group's limit. Null and empty
-    texts have no words and fail; a null language or source is a group of its own. Columns and
-    repeated rows stay as they are; ``verdict`` replaces a column of that name.
+    texts have no words and fail; a null language or source is a group of its own. ``columns`` (all by
+    default) and repeated rows stay as they are; ``verdict`` replaces a column of that name. Texts are
+    counted once, and the columns are stored with their counts.
     """
     prepared(docs.sparkSession)
-    docs = docs.drop("verdict")
-    group = [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
-    texts = docs.select(*group, counted(F.col("text")).alias("counts"))
-    limits = group_limits(texts.select("lang", "source", *[c.alias(name) for name, c in measures("counts").items()]))
-    limits = limits.select(F.struct("*").alias("limits"))
-    counts = docs.withColumn("verdict", counted(F.col("text")))
-    same = F.col("limits.lang").eqNullSafe(docs["lang"]) & F.col("limits.source").eqNullSafe(docs["source"])
-    failed = (F.col("verdict.n_words") < 50) | (100 * F.col("verdict.n_repeat_words") > 50 * F.col("verdict.n_words"))
-    within = [share <= F.col(f"limits.most_{name}") for name, share in measures("verdict").items()]
-    kept = ~failed & within[0] & within[1] & within[2] & within[3]
-    fields = [F.col(f"verdict.{name}").alias(name) for name in COUNTS]
-    verdict = F.struct(*fields, failed.alias("base_failed"), F.coalesce(kept, F.lit(False)).alias("kept"))
-    return counts.join(limits, same, "left").withColumn("verdict", verdict).drop("limits")
+    kept = [F.col(f"`{name}`") for name in columns or docs.columns if name != "verdict"]
+    rows = stored(docs.select(F.struct(*kept).alias("row"), *[F.col(name).cast("string").alias(name) for name in ("lang", "source")],
+                              counted(F.col("text")).alias("counts")), "counted")
+    limits = group_limits(rows.select("lang", "source", *[c.alias(name) for name, c in measures("counts").items()]))
+    same = F.expr("texts.lang <=> limits.lang AND texts.source <=> limits.source")
+    failed = (F.col("counts.n_words") < 50) | (100 * F.col("counts.n_repeat_words") > 50 * F.col("counts.n_words"))
+    within = [share <= F.col(f"most_{name}") for name, share in measures("counts").items()]
+    verdict = F.struct("counts.*", failed.alias("base_failed"), (~failed & within[0] & within[1] & within[2] & within[3]).alias("kept"))
+    return rows.alias("texts").join(limits.alias("limits"), same).select("row.*", verdict.alias("verdict"))
 
 
 def kept_by_rules(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with the columns they came with."""
-    return judged(docs).where("verdict.kept").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "lang", "source", "text")
+    return judged(whole, ["document"]).where("verdict.kept").select("document.*")
