@@ -38,16 +38,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_POWERS: dict[int, np.ndarray] = {}
+# Sums are taken modulo two primes. Modulo a power of two, as integers wrap, some long patterns would cancel.
+FIELDS = (((1 << 31) - 1, 1_046_527_817), ((1 << 31) - 19, 1_530_244_091))
+_POWERS: dict[tuple[int, int], np.ndarray] = {}
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base ** i modulo 2 ** 64, for i below ``n`` at least; kept for the next block."""
-    found = _POWERS.get(base)
+def powers(base: int, prime: int, n: int) -> np.ndarray:
+    """base ** i modulo ``prime``, for i below ``n`` at least; kept for the next block."""
+    found = _POWERS.get((base, prime))
     if found is None or len(found) < n:
-        small = np.cumprod(np.full(4096, base, np.uint64)) * np.uint64(pow(base, -1, 1 << 64))
-        large = np.cumprod(np.full(n // 4096 + 1, pow(base, 4096, 1 << 64), np.uint64)) * np.uint64(pow(base, -4096, 1 << 64))
-        found = _POWERS[base] = (large[:, None] * small).ravel()
+        row = lambda step, size: np.array([pow(step, i, prime) for i in range(size)], np.uint64)
+        large = row(pow(base, 4096, prime), n // 4096 + 1)[:, None] * row(base, 4096) % np.uint64(prime)
+        found = _POWERS[base, prime] = large.ravel().astype(np.uint32)
     return found
 
 
@@ -55,12 +57,16 @@ class Sums:
     """Hashes of any slices of a sequence, from running sums of its scattered values."""
 
     def __init__(self, values: np.ndarray):
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * powers(BASE, len(values))[: len(values)], out=self.sums[1:])
+        self.sums = [np.zeros(len(values) + 1, np.uint64) for _ in FIELDS]
+        for (prime, base), sums in zip(FIELDS, self.sums):
+            np.cumsum(values % np.uint64(prime) * powers(base, prime, len(values))[: len(values)] % np.uint64(prime), out=sums[1:])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        back = powers(pow(BASE, -1, 1 << 64), len(self.sums))
-        return mix((self.sums[ends] - self.sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+        found = (ends - starts).astype(np.uint64)
+        for (prime, base), sums in zip(FIELDS, self.sums):
+            back = powers(pow(base, -1, prime), prime, len(sums))
+            found = mix(found ^ ((sums[ends] - sums[starts]) % np.uint64(prime) * back[starts] % np.uint64(prime)) << np.uint64(32))
+        return found
 
 
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64))

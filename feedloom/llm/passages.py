@@ -3,7 +3,8 @@
 Recompression shortens texts in rounds: runs of one word get a name, then neighbouring symbols of which
 the first falls in one half of the alphabet and the second in the other. A name is a hash of what it
 stands for, so it is the same everywhere, and equal passages get equal names but for a few at their
-edges. Names that occur once rule out every window they lie in; what remains is compared as a whole.
+edges. Names that occur once rule out every window they lie in; what remains is compared as a whole, and
+windows that agree are compared again by an independent second name before any word goes.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from feedloom.llm.storage import prepared
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 ROUNDS = 5
+SECOND = 0xA0761D6478BD642F
 
 
 @dataclass
@@ -86,6 +88,15 @@ class Words:
     def window_names(self, at: np.ndarray) -> np.ndarray:
         return self.sums.hashes(at, at + self.size)
 
+    def second_names(self, at: np.ndarray) -> np.ndarray:
+        """Names that do not follow from the first: two different windows hardly share both."""
+        return Sums(mix(self.names ^ np.uint64(SECOND))).hashes(at, at + self.size)
+
+    def named_alike(self, at: np.ndarray, told: np.ndarray) -> np.ndarray:
+        """The windows ``at`` whose first names occur twice here or, as ``told``, in another block."""
+        names = self.window_names(at)
+        return at[held(names, told) | repeated(names)]
+
     def symbols(self) -> Symbols:
         at = np.arange(len(self.names))
         found = Symbols(self.names, self.text, at, at + 1, np.zeros(len(at), bool))
@@ -135,12 +146,18 @@ def without_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
         words = Words(Texts(table), size)
         return blocks.sent(table["_block"][0].as_py(), words.window_names(words.candidates(received(told))), n_parts)
 
+    def send_checks(table: pa.Table, told: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return blocks.sent(0, np.empty(0, np.uint64), n_parts)
+        words = Words(Texts(table), size)
+        return blocks.sent(table["_block"][0].as_py(), words.second_names(words.named_alike(words.windows, received(told))), n_parts)
+
     fields = [*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         texts = Texts(table)
         words = Words(texts, size)
-        names = words.window_names(words.windows)
+        names = words.second_names(words.windows)
         found = words.windows[held(names, received(told)) | repeated(names)]
         change = np.zeros(len(words.names) + 1, np.int64)
         np.add.at(change, found, 1)
@@ -158,4 +175,5 @@ def without_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
 
     names = dealt.groupBy("_block").applyInArrow(send_names, blocks.KEYS)
     windows = blocks.visited(dealt, blocks.common(names), send_windows, blocks.KEYS)
-    return blocks.visited(dealt, blocks.common(windows), remove, T.StructType(fields))
+    checks = blocks.visited(dealt, blocks.common(windows), send_checks, blocks.KEYS)
+    return blocks.visited(dealt, blocks.common(checks), remove, T.StructType(fields))

@@ -203,3 +203,11 @@ def test_empty_tables(spark):
     assert not simhash.near_duplicates(docs).collect() and not rules.judged(docs).collect()
     assert not packing.packed_pieces(docs, VOCABULARY).collect() and not mixing.mixed_documents(docs).collect()
     assert not chat.formatted_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect()
+
+
+def test_patterned_words_are_told_apart(spark):
+    # Made-up words of 1,024 letters, in which a pattern and its opposite would cancel in sums that wrap.
+    pattern = lambda a, b: "".join(b if i.bit_count() % 2 else a for i in range(1024))
+    start = " ".join(f"w{i}" for i in range(34))
+    docs = spark.createDataFrame([(i, f"{start} {word}", "en", "s1", 1, "") for i, word in enumerate([pattern("a", "b"), pattern("b", "a")])], DOCS)
+    assert [row.n_removed for row in passages.without_repeats(docs).collect()] == [0, 0]
