@@ -104,12 +104,14 @@ def shards_by_text(docs: DataFrame, folder: str, n_shards: int) -> Shards:
     keyed = docs.withColumn("_shard", F.pmod(key, F.lit(n_shards)).cast("int"))
     sums = dict(keyed.groupBy("_shard").agg(F.sum(document_bytes())).collect())
     counts = [sums.get(shard, 0) // BLOCK_BYTES + 1 for shard in range(n_shards)]
+    # Stored, the few texts whose copies fill a block have a known size, and Spark sends them to the documents if it is small.
     large = docs.groupBy(key.alias("_large")).agg(F.sum(document_bytes()).alias("_sum")).where(F.col("_sum") > BLOCK_BYTES // 2)
+    large = stored(large, "large-groups")
     spread = F.coalesce(F.pmod(F.xxhash64("doc_id"), 4 * F.floor(F.col("_sum") / BLOCK_BYTES) + 4), F.lit(0))
     within = F.pmod(F.xxhash64(key, spread), numbers(counts)[F.col("_shard")])
     block = numbers(np.cumsum(counts) - counts)[F.col("_shard")] + within
     placed = keyed.join(large, key == F.col("_large"), "left").withColumn("_block", block)
-    placed.select(*columns.names, "_block").repartition("_block").write.partitionBy("_block").parquet(folder)
+    placed.select(*columns.names, "_block").repartition(sum(counts) // 3 + 1, "_block").write.partitionBy("_block").parquet(folder)
     owner = F.array_position(F.transform(numbers(np.cumsum(counts)), lambda end: end > F.col("_block")), True) - 1
     return Shards((folder,), columns, stored(block_table(block_rows(docs.sparkSession, folder, columns), 0, owner), "blocks"))
 
