@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedloom.config import DEFAULT_AS_OF, DEFAULT_CONFIG, FeedConfig
 from feedloom.operators import mailbox as mb
+from feedloom.operators.suggestions import follow_suggestions
 from feedloom.plans.sql_parts import CELEBS, DELIVERIES, MAILBOXES, RUNS, with_ctes
 from feedloom.sources.tables import Tables
 
@@ -31,6 +32,12 @@ def run_celebrity_authors(spark: SparkSession, root: str, cap: int = DEFAULT_CON
     return mb.celebrity_authors(Tables(spark, root).follows, cap)
 
 
+def run_follow_suggestions(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The accounts each user might follow next: those most followed by the user's own followees."""
+    t = Tables(spark, root)
+    return follow_suggestions(t.users, t.follows, n)
+
+
 def run_fan_out_deliveries(spark: SparkSession, root: str, cap: int = DEFAULT_CONFIG.celebrity_cap) -> DataFrame:
     """Every stored post delivered to each follower of its (non-celebrity) author at creation time."""
     t = Tables(spark, root)
@@ -99,3 +106,17 @@ PULL_CELEBRITY_POSTS_SQL = with_ctes(CELEBS) + """, newest AS (
 )
 SELECT DISTINCT f.follower_id AS viewer_id, n.post_id, n.author_id, n.created_at, n.author_rank
 FROM newest n JOIN follows f ON f.followee_id = n.author_id"""
+
+FOLLOW_SUGGESTIONS_SQL = """WITH edges AS (SELECT DISTINCT follower_id, followee_id FROM follows WHERE follower_id <> followee_id),
+found AS (
+  SELECT a.follower_id AS user_id, b.followee_id AS suggested_id, count(*) AS mutuals
+  FROM edges a JOIN edges b ON b.follower_id = a.followee_id WHERE a.follower_id <> b.followee_id GROUP BY ALL
+),
+ranked AS (
+  SELECT f.*, c.follower_count, CAST(row_number() OVER (PARTITION BY user_id ORDER BY mutuals DESC, follower_count DESC, suggested_id)
+    AS INTEGER) AS suggestion_rank
+  FROM found f JOIN (SELECT followee_id AS suggested_id, count(*) AS follower_count FROM edges GROUP BY ALL) c USING (suggested_id)
+  WHERE user_id IN (SELECT user_id FROM users) AND suggested_id IN (SELECT user_id FROM users)
+    AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.follower_id = f.user_id AND e.followee_id = f.suggested_id)
+)
+SELECT user_id, suggested_id, mutuals, follower_count, suggestion_rank FROM ranked WHERE suggestion_rank <= 20"""
