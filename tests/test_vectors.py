@@ -132,3 +132,22 @@ def test_index_search_finds_nearly_all(spark, tables, cells):
     assert found.where("author_id = viewer_id").isEmpty()
     rows = lambda df: {r.viewer_id: r["count"] for r in df.groupBy("viewer_id").count().collect()}
     assert rows(found) == rows(exact)
+
+
+def test_a_viewer_meets_a_block_of_cells_in_one_row(spark):
+    """Viewers are sent once per block of posts, and what a block finds for a viewer comes back as one row."""
+    from feedloom.operators import vectors as vx
+
+    cells = [{"cell": c, "n_posts": n, "blocks": b, "centre": None if c < 0 else [1.0, float(c)]}
+             for c, n, b in ((-1, 2, 1), (0, 30, 1), (1, 30, 1), (2, 250, 3), (3, 20, 1))]
+    dealt = vx.deal_cells(cells, 100)
+    assert dealt == [(-1, 0, 1), (0, 0, 1), (1, 0, 1), (2, 1, 3), (3, 4, 1)]
+    viewers = spark.createDataFrame([("a", [1.0, 0.5], 0)], "viewer_id string, vector array<float>, own long")
+    rows = {row.block: sorted(row.cells) for row in vx._probes(viewers, cells, dealt, 1.0, 5).collect()}
+    assert rows == {0: [-1, 0, 1], 1: [2], 2: [2], 3: [2], 4: [3]}
+    posts = spark.range(500).select(F.format_string("p%03d", "id").alias("post_id"), F.lit("x").alias("author_id"),
+                                    F.array(F.lit(1.0), (F.col("id") % 7).cast("double")).cast("array<float>").alias("vector"), F.lit(0).alias("block"))
+    found = vx.block_search(viewers.select("viewer_id", "vector", F.lit(0).alias("block")), posts, 100, 1)
+    assert [len(row.places) for row in found.collect()] == [100]
+    best = vx.merge_top_k(found, posts, 100).orderBy("source_rank").collect()
+    assert [row.post_id for row in best[:3]] == ["p001", "p008", "p015"] and len(best) == 100
