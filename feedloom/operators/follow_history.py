@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from feedloom.config import DEFAULT_CONFIG
 from feedloom.operators.history import counts_before
+from feedloom.operators.hot_keys import join_hot_keys
 
 CHANGES = "author_id string, viewer_id string, changed_at timestamp, seq long, follows boolean"
 CHANGE_COLUMNS = ["author_id", "viewer_id", "changed_at", "seq", "follows"]
@@ -63,9 +64,14 @@ def followers_at(moments: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def deliver_to_followers(messages: DataFrame, changes: DataFrame, cap: int = DEFAULT_CONFIG.celebrity_cap) -> DataFrame:
-    """Deliver each message to whoever followed its author at ``msg_ts``; to nobody from ``cap`` followers on."""
+    """Deliver each message to whoever followed its author at ``msg_ts``; to nobody from ``cap`` followers on.
+
+    Where messages have their place in the log, deliveries keep it.
+    """
+    places = [c for c in ("msg_partition", "msg_offset") if c in messages.columns]
     intervals = follow_intervals(changes)
-    sent = messages.select("post_id", F.col("user_id").alias("author_id"), "msg_ts")
+    sent = messages.select("post_id", F.col("user_id").alias("author_id"), "msg_ts", *places)
     sent = sent.join(followers_at(sent, intervals).where(F.col("n_followers").between(1, cap - 1)), ["author_id", "msg_ts"])
     live = (F.col("since") <= F.col("msg_ts")) & (F.col("until").isNull() | (F.col("msg_ts") < F.col("until")))
-    return sent.join(intervals, "author_id").where(live).select("viewer_id", "post_id", "author_id", F.col("msg_ts").alias("delivered_at"))
+    return join_hot_keys(sent, intervals, "author_id", "post_id").where(live).select(
+        "viewer_id", "post_id", "author_id", F.col("msg_ts").alias("delivered_at"), *places)
