@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedloom import session
 from feedloom.operators import mailbox
+from feedloom.operators.hot_keys import join_hot_keys
 from feedloom.operators.ingest import follower_pages
 from feedloom.sources import schemas
 from feedloom.sources.sinks import read_snapshots
@@ -56,3 +57,15 @@ def test_snapshots_outside_the_window_are_not_read(spark, tmp_path):
     assert rows.count() == 1
     assert len(rows.inputFiles()) >= 1
     assert "PartitionFilters: [isnotnull(snapshot_id" in rows._jdf.queryExecution().toString()
+
+
+def test_joined_rows_keep_each_follower_together(spark):
+    posts = spark.range(50).select(F.lit("a").alias("author_id"), F.col("id").alias("post_id"))
+    edges = spark.range(40).select(F.lit("a").alias("author_id"), F.col("id").alias("viewer_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        viewers = [row.viewer_id for row in join_hot_keys(posts, edges, "author_id", "post_id").collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(viewers) == 2000
+    assert sum(a != b for a, b in zip(viewers, viewers[1:])) == 39
