@@ -69,3 +69,16 @@ def test_joined_rows_keep_each_follower_together(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(viewers) == 2000
     assert sum(a != b for a, b in zip(viewers, viewers[1:])) == 39
+
+
+def test_deliveries_keep_each_follower_together(spark):
+    at = lambda day: F.lit(day).cast("timestamp").alias("created_at")
+    posts = spark.range(50).select(F.format_string("p%d", "id").alias("post_id"), F.lit("a").alias("user_id"), at("2026-01-02"))
+    follows = spark.range(40).select(F.format_string("u%d", "id").alias("follower_id"), F.lit("a").alias("followee_id"), at("2026-01-01"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        viewers = [row.viewer_id for row in mailbox.fan_out(posts, follows).collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(viewers) == 2000
+    assert sum(a != b for a, b in zip(viewers, viewers[1:])) == 39
