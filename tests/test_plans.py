@@ -35,3 +35,12 @@ def test_posts_scan_reads_only_needed_columns(spark):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and not any("content" in s for s in schemas)
     assert "struct<post_id:string,user_id:string,created_at:timestamp>" in schemas
+
+
+def test_mailboxes_are_found_once_for_all_pages(spark, sf0001, monkeypatch):
+    found = []
+    monkeypatch.setattr(feed, "mailbox_deliveries", lambda *args, **kw: found.append(1) or delivery.mailbox_deliveries(*args, **kw))
+    pages = feed.run_next_feed_page(spark, sf0001, rounds=3)
+    assert {row.page for row in pages.select("page").distinct().collect()} == {1, 2, 3}
+    assert pages.count() == pages.select("viewer_id", "post_id").distinct().count()
+    assert len(found) == 1
